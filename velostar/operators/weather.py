@@ -94,16 +94,19 @@ def _key_complete():
     return cond
 
 
-def fact_rows(feed: DataFrame) -> DataFrame:
-    """``fact_weather`` rows: per key the earliest deduplicated observation."""
-    deduped = dedup(flatten(feed, distinct_messages=False, with_condition=True))
+def observations(feed: DataFrame) -> DataFrame:
+    """Feed -> deduplicated observations with their condition text."""
+    return dedup(flatten(feed, distinct_messages=False, with_condition=True))
+
+
+def fact_rows(deduped: DataFrame) -> DataFrame:
+    """``fact_weather`` rows from deduplicated observations: per key the earliest."""
     cand = _fact_candidates(deduped).where(_key_complete())
     return latest_per_key(cand, FACT_KEY, ["enqueued_at", "seq"], FACT_COLUMNS, latest=False)
 
 
-def null_key_rejects(feed: DataFrame) -> DataFrame:
+def null_key_rejects(deduped: DataFrame) -> DataFrame:
     """Deduplicated observations that lack a part of the fact key."""
-    deduped = dedup(flatten(feed, distinct_messages=False, with_condition=True))
     return (_fact_candidates(deduped).where(~_key_complete())
             .select("seq", "enqueued_at", *FACT_KEY, F.lit("null_key").alias("reason")))
 

@@ -76,4 +76,4 @@ class Inputs:
 
     @cached_property
     def weather_facts(self) -> DataFrame:
-        return weather.fact_rows(self.weather_feed)
+        return weather.fact_rows(weather.observations(self.weather_feed))

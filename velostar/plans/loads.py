@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import networks, quality, star, stations, weather
-from ..operators.common import latest_per_key
+from ..operators.common import bounded_broadcast, latest_per_key
 from ..session import work_dir
 from ..sources import handoff, landed
 from ..warehouse import Warehouse
@@ -61,23 +61,40 @@ def merge_station_dimension(wh: Warehouse, batch_latest: DataFrame) -> None:
 def load_station_batch(feed: DataFrame, dim_networks: DataFrame, wh: Warehouse) -> DataFrame:
     """Load one batch of station messages; returns the fact rows it appended.
 
-    Order of writes: quarantine, ``dim_time``, ``dim_bike_stations``, then
-    facts, so a fact never lands without its time row.
+    Bodies are parsed once: the flattened readings are checkpointed and
+    every later step (cleaning, deduplication, rejects, dimensions, facts)
+    reads them.  Order of writes: quarantine, ``dim_time``,
+    ``dim_bike_stations``, then facts, so a fact never lands without its
+    time row.
     """
+    feed = landed.spread(feed)
     wh.append_new("station_message_rejects", stations.message_rejects(feed), ["seq"])
-    deduped = stations.deduplicated_readings(feed).checkpoint()
-    flat = stations.readings(feed)
+    flat = stations.readings(feed, distinct_messages=False).checkpoint()
+    deduped = stations.dedup(stations.clean(flat)).checkpoint()
+    dims = bounded_broadcast(dim_networks)
     wh.append_new("station_reading_rejects",
-                  stations.reading_rejects(flat, deduped, dim_networks), ["seq", "pos"])
-    new_facts = star.facts(deduped, dim_networks)
+                  stations.reading_rejects(flat.dropDuplicates(["seq", "pos"]), deduped, dims),
+                  ["seq", "pos"])
+    new_facts = star.facts(deduped, dims)
     wh.append_new("dim_time", star.dim_time(new_facts), ["timestamp_id"])
-    merge_station_dimension(wh, star.dim_stations_with_order(deduped, dim_networks))
+    merge_station_dimension(wh, star.dim_stations_with_order(deduped, dims))
     appended = wh.append_new("fact_stations_status", new_facts, ["station_id", "timestamp_id"])
-    wh.replace("staging_station_status", star.staging_status(wh.read("fact_stations_status")),
-               reads_self=True)
+    merge_staging(wh, appended)
     return appended
 
 
+def merge_staging(wh: Warehouse, appended_facts: DataFrame) -> None:
+    """Fold newly appended facts into ``staging_station_status`` (latest fact per station).
+
+    Only the stored staging rows (one per station) and the new facts are
+    read, never the whole fact history.
+    """
+    wh.create("staging_station_status")
+    cols = schemas.columns(schemas.STAGING_STATION_STATUS)
+    both = wh.read("staging_station_status").unionByName(appended_facts.select(*cols))
+    wh.replace("staging_station_status", star.staging_status(both), reads_self=True)
+
+
 def load_stations(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> Warehouse:
     wh = wh or new_warehouse(spark)
     if not wh.exists("dim_bike_networks"):
@@ -89,10 +106,13 @@ def load_stations(spark: SparkSession, data_dir: str, wh: Warehouse | None = Non
 
 def load_weather_batch(feed: DataFrame, wh: Warehouse) -> DataFrame:
     """Load one batch of weather messages; returns the fact rows it appended."""
+    feed = landed.spread(feed)
     wh.append_new("weather_message_rejects", weather.message_rejects(feed), ["seq"])
-    wh.append_new("weather_rejects", weather.null_key_rejects(feed),
+    deduped = weather.dedup(weather.flatten(feed, distinct_messages=False,
+                                            with_condition=True)).checkpoint()
+    wh.append_new("weather_rejects", weather.null_key_rejects(deduped),
                   ["seq", *schemas.KEYS["fact_weather"]])
-    return wh.append_new("fact_weather", weather.fact_rows(feed), schemas.KEYS["fact_weather"])
+    return wh.append_new("fact_weather", weather.fact_rows(deduped), schemas.KEYS["fact_weather"])
 
 
 def load_weather(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> Warehouse:

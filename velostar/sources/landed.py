@@ -51,19 +51,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_stream(spark: SparkSession, folder: str, name: str | None = None,
+def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed feed with its declared schema.
 
-    ``folder`` holds the feed's Parquet files; with ``name`` only the file(s)
-    called ``<name>.parquet`` or ``<name>-*.parquet`` are read, so a data
+    ``folder`` holds the feed's Parquet files; only the file(s) called
+    ``<name>.parquet`` or ``<name>-*.parquet`` are read, so a data
     folder holding several tables can be streamed one table at a time.
     New files dropped into the folder are picked up by later micro-batches.
     """
-    schema = STREAM_SCHEMAS.get(name or "station_feed", schemas.FEED_SCHEMA)
-    reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
+    reader = (spark.readStream.schema(STREAM_SCHEMAS[name])
+              .option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

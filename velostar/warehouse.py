@@ -155,3 +155,11 @@ class Warehouse:
         if reads_self:
             out = out.checkpoint()
         self._write(name, out, "overwrite")
+
+    def upsert(self, name: str, df: DataFrame, keys: list[str]) -> None:
+        """Insert or replace rows by key: stored rows whose key is in ``df`` are replaced."""
+        self.create(name)
+        stored = self._read_stored(name)
+        new = self._with_partition(name, df)
+        kept = stored.join(new.select(*keys), [stored[k].eqNullSafe(new[k]) for k in keys], "left_anti")
+        self._write(name, kept.unionByName(new).checkpoint(), "overwrite")
