@@ -44,10 +44,15 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` across all cores when it has fewer partitions than cores."""
+    """Repartition ``df`` across all cores when it has fewer partitions than cores.
+
+    The spread rows are checkpointed: otherwise Catalyst would push a
+    filter on the parsed body below the round-robin exchange and parse in
+    the few original tasks after all.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores).checkpoint()
     return df
 
 
