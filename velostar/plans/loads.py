@@ -21,7 +21,7 @@ from .. import schemas
 from ..operators import networks, quality, star, stations, weather
 from ..operators.common import bounded_broadcast, latest_per_key
 from ..session import work_dir
-from ..sources import handoff, landed
+from ..sources import handoff, jdbc, landed
 from ..warehouse import Warehouse
 from .inputs import Inputs
 
@@ -186,3 +186,35 @@ def station_dim_merge(spark: SparkSession, data_dir: str, cutoff=None) -> DataFr
         deduped = stations.deduplicated_readings(part)
         merge_station_dimension(wh, star.dim_stations_with_order(deduped, dims))
     return wh.read("dim_bike_stations")
+
+
+def export_star_tables(spark: SparkSession, data_dir: str, target) -> DataFrame:
+    """Export ``dim_bike_networks`` (truncate and write) and facts (append new keys) over JDBC.
+
+    Returns the refused rows (text over 255 characters) of both tables;
+    the fact table can then be read back with ``jdbc.read``.
+    """
+    inputs = Inputs(spark, data_dir)
+    refused_dims = jdbc.replace_by_truncate(inputs.dim_networks, target, "dim_bike_networks")
+    refused_facts = jdbc.append_new_keys(inputs.station_facts, target, "fact_stations_status",
+                                         schemas.KEYS["fact_stations_status"])
+    return refused_dims.select(F.lit("dim_bike_networks").alias("table_name"),
+                               F.col("network_id").alias("key_value")).unionByName(
+        refused_facts.select(F.lit("fact_stations_status").alias("table_name"),
+                             F.col("station_id").alias("key_value")))
+
+
+def star_tables_jdbc_export(spark: SparkSession, data_dir: str, target=None) -> DataFrame:
+    """Export the star tables over JDBC and read the fact table back.
+
+    Without a target, an in-process Derby database is used, which only
+    this Spark application can see (local mode).
+    """
+    if target is None:
+        name = work_dir(spark, "derby").rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+        target = jdbc.JdbcTarget(url=f"jdbc:derby:memory:{name};create=true",
+                                 properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    export_star_tables(spark, data_dir, target)
+    back = jdbc.read(spark, target, "fact_stations_status")
+    return back.select(*[F.col(f.name.upper() if f.name.upper() in back.columns else f.name)
+                         .cast(f.dataType).alias(f.name) for f in schemas.FACT_STATIONS_STATUS.fields])
