@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (analytics, feed_health, networks, nearest, quality, stations, usage,
+from ..operators import (analytics, feed_health, forecast, networks, nearest, quality, stations, usage,
                          weather, weather_join)
 from .inputs import Inputs
 
@@ -209,6 +209,10 @@ def availability_weather_hourly(spark, data_dir) -> DataFrame:
     return weather_join.availability_weather_hourly(station_weather_asof(spark, data_dir))
 
 
+def free_bikes_forecast(spark, data_dir, horizon_hours: int = 3, holdout_hours: int = 48) -> DataFrame:
+    return forecast.free_bikes_forecast(station_weather_asof(spark, data_dir), horizon_hours, holdout_hours)
+
+
 def rain_effect(spark, data_dir) -> DataFrame:
     return weather_join.rain_effect(station_weather_asof(spark, data_dir))
 
