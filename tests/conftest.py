@@ -1,11 +1,17 @@
 import os
 import tempfile
+import time
 
 import pytest
 
 from velostar.session import build_session
 
 
+# Collected timestamps are rendered in the process time zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="velostar-test-")
