@@ -39,8 +39,8 @@ def test_weather_stream_dedup_with_long_delay(spark, sf001):
         sorted(map(str, _rows(want.select(*payload))))
 
 
-def test_forecast_reports_held_out_hours(spark, sf001):
-    fc = reports.free_bikes_forecast(spark, sf001, horizon_hours=1, holdout_hours=24)
+def test_forecast_reports_held_out_hours(spark, sf01):
+    fc = reports.free_bikes_forecast(spark, sf01, horizon_hours=3, holdout_hours=48)
     acc = forecast.forecast_accuracy(fc).first()
     assert acc.forecasts > 0
     assert fc.where("forecast < 0").count() == 0

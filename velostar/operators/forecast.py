@@ -71,8 +71,13 @@ def free_bikes_forecast(asof: DataFrame, horizon_hours: int = 3, holdout_hours:
         F.cos(F.col("hod") * (2 * math.pi / 24)).alias("hour_cos"))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
     train = assembled.where("train").select("features", F.col("actual").cast("double").alias("label"))
-    model = LinearRegression(regParam=0.01, elasticNetParam=0.0).fit(train)
-    scored = model.transform(assembled.where(~F.col("train")))
+    held_out = assembled.where(~F.col("train"))
+    if train.limit(1).count() == 0:
+        # Too little history to fit: fall back to persistence.
+        scored = held_out.withColumn("prediction", F.col("free_now"))
+    else:
+        model = LinearRegression(regParam=0.01, elasticNetParam=0.0).fit(train)
+        scored = model.transform(held_out)
     return scored.select(
         "station_id", "network_id", F.col("hour_start").alias("origin_hour"), "target_hour",
         F.col("free_now").cast("int").alias("free_bikes_now"),
