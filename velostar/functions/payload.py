@@ -9,7 +9,7 @@ Only for the rare unusable body do we ask *why*: empty, not one JSON value,
 or valid JSON without the root object.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,23 @@ def parse(text: Column, schema: StructType) -> Column:
     return F.from_json(text, schema)
 
 
+def parsed_once(df: DataFrame, keep: list[str], text: Column, schema: StructType,
+                parsed: str, text_name: str | None = None) -> DataFrame:
+    """``keep`` columns plus the body parsed into ``parsed`` (and the text as ``text_name``).
+
+    The parse is produced by a generator (``inline`` of a one-element
+    array) rather than a projection.  Catalyst pushes filters through
+    projections by copying the aliased expression, which would parse every
+    body once for the filter and again for the columns; it cannot push a
+    filter on generator output below the generator, so each body is
+    parsed exactly once.
+    """
+    fields = [F.from_json(text, schema).alias(parsed)]
+    if text_name:
+        fields.append(text.alias(text_name))
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def reject_reason(text: Column, usable: Column, missing_root: str) -> Column:
     """Why an unusable body cannot be used; null for usable bodies.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.payload import body_text
+from ..functions.payload import body_text, parsed_once
 from ..functions.times import minutes_between, utc_date_text
 from ..functions.urls import station_url, weather_url
 from .series import previous_row
@@ -39,15 +39,14 @@ def _lag_bucket(lag_minutes: Column) -> Column:
 
 def feed_lateness_profile(station_feed: DataFrame, weather_feed: DataFrame) -> DataFrame:
     """Messages per hub, UTC day and poll-to-hub lag bucket."""
-    st_text = body_text(F.col("body"))
-    st = station_feed.select("seq", "enqueued_at",
-                             F.from_json(st_text, schemas.SNAPSHOT_SCHEMA).alias("snap"))
+    st = parsed_once(station_feed, ["seq", "enqueued_at"], body_text(F.col("body")),
+                     schemas.SNAPSHOT_SCHEMA, "snap")
     st_poll = F.array_min(F.transform(F.col("snap.network.stations"),
                                       lambda s: s["timestamp"].try_cast("timestamp")))
     st_rows = st.where(F.col("snap.network").isNotNull()).select(
         F.lit("stations").alias("feed"), "seq", "enqueued_at", st_poll.alias("polled_at"))
-    wt = weather_feed.select("seq", "enqueued_at",
-                             F.from_json(body_text(F.col("body")), schemas.OBSERVATION_SCHEMA).alias("obs"))
+    wt = parsed_once(weather_feed, ["seq", "enqueued_at"], body_text(F.col("body")),
+                     schemas.OBSERVATION_SCHEMA, "obs")
     wt_rows = wt.where(F.col("obs.location").isNotNull()).select(
         F.lit("weather").alias("feed"), "seq", "enqueued_at",
         F.timestamp_seconds(F.col("obs.location.localtime_epoch")).alias("polled_at"))

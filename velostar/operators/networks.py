@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.payload import parsed_once
 from .common import latest_per_key
 
 # Countries whose networks are polled (ISO codes, compared case-sensitively).
@@ -21,9 +22,8 @@ DESCRIPTION = ["network_name", "latitude", "longitude", "city", "country", "comp
 
 def successful_documents(catalog: DataFrame) -> DataFrame:
     """Fetches with status 200 whose body is an object holding a ``networks`` array."""
-    parsed = (catalog.where(F.col("status") == 200)
-              .select("doc_id", "fetched_at",
-                      F.from_json("body", schemas.CATALOG_SCHEMA).alias("doc")))
+    parsed = parsed_once(catalog.where(F.col("status") == 200), ["doc_id", "fetched_at"],
+                         F.col("body"), schemas.CATALOG_SCHEMA, "doc")
     return parsed.where(F.col("doc.networks").isNotNull())
 
 

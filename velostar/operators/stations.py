@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.flags import flag
-from ..functions.payload import body_text, reject_reason
+from ..functions.payload import body_text, parsed_once, reject_reason
 from ..functions.times import epoch_seconds_to_timestamp
 from .common import latest_per_key
 
@@ -39,10 +39,9 @@ STATE_COLUMNS = ["free_bikes", "empty_slots", "ebikes", "normal_bikes", "slots",
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
-    """Decode and parse every message: ``seq, enqueued_at, text, snap``."""
-    text = body_text(F.col("body"))
-    return feed.select("seq", "enqueued_at", text.alias("text"),
-                       F.from_json(text, schemas.SNAPSHOT_SCHEMA).alias("snap"))
+    """Decode and parse every message: ``seq, enqueued_at, snap, text``."""
+    return parsed_once(feed, ["seq", "enqueued_at"], body_text(F.col("body")),
+                       schemas.SNAPSHOT_SCHEMA, "snap", "text")
 
 
 def message_rejects(feed: DataFrame) -> DataFrame:

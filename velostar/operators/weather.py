@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.payload import body_text, reject_reason
+from ..functions.payload import body_text, parsed_once, reject_reason
 from ..functions.times import local_to_instant, wall_clock
 from .common import bounded_broadcast, latest_per_key
 
@@ -31,9 +31,9 @@ MEASURES = ["temp_c", "feelslike_c", "heat_index", "wind_mph", "wind_degree", "w
 
 
 def parse_messages(feed: DataFrame) -> DataFrame:
-    text = body_text(F.col("body"))
-    return feed.select("seq", "enqueued_at", text.alias("text"),
-                       F.from_json(text, schemas.OBSERVATION_SCHEMA).alias("obs"))
+    """Decode and parse every message: ``seq, enqueued_at, obs, text``."""
+    return parsed_once(feed, ["seq", "enqueued_at"], body_text(F.col("body")),
+                       schemas.OBSERVATION_SCHEMA, "obs", "text")
 
 
 def message_rejects(feed: DataFrame) -> DataFrame:

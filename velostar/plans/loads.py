@@ -58,8 +58,8 @@ def merge_station_dimension(wh: Warehouse, batch_latest: DataFrame) -> None:
     wh.replace("dim_bike_stations", merged, reads_self=True)
 
 
-def load_station_batch(feed: DataFrame, dim_networks: DataFrame, wh: Warehouse) -> DataFrame:
-    """Load one batch of station messages; returns the fact rows it appended.
+def load_station_batch(feed: DataFrame, dim_networks: DataFrame, wh: Warehouse) -> None:
+    """Load one batch of station messages.
 
     Bodies are parsed once: the flattened readings are checkpointed and
     every later step (cleaning, deduplication, rejects, dimensions, facts)
@@ -78,21 +78,24 @@ def load_station_batch(feed: DataFrame, dim_networks: DataFrame, wh: Warehouse)
     new_facts = star.facts(deduped, dims)
     wh.append_new("dim_time", star.dim_time(new_facts), ["timestamp_id"])
     merge_station_dimension(wh, star.dim_stations_with_order(deduped, dims))
-    appended = wh.append_new("fact_stations_status", new_facts, ["station_id", "timestamp_id"])
-    merge_staging(wh, appended)
-    return appended
+    wh.append_new("fact_stations_status", new_facts, ["station_id", "timestamp_id"])
+    merge_staging(wh, new_facts)
 
 
-def merge_staging(wh: Warehouse, appended_facts: DataFrame) -> None:
-    """Fold newly appended facts into ``staging_station_status`` (latest fact per station).
+def merge_staging(wh: Warehouse, batch_facts: DataFrame) -> None:
+    """Fold a batch's facts into ``staging_station_status`` (latest fact per station).
 
-    Only the stored staging rows (one per station) and the new facts are
-    read, never the whole fact history.
+    Only the stored staging rows (one per station) and the batch are read,
+    never the whole fact history.  On equal times the stored row wins, as
+    the fact table keeps the first arrival of a key; so replaying a batch,
+    even with changed counts, leaves staging equal to the facts.
     """
     wh.create("staging_station_status")
     cols = schemas.columns(schemas.STAGING_STATION_STATUS)
-    both = wh.read("staging_station_status").unionByName(appended_facts.select(*cols))
-    wh.replace("staging_station_status", star.staging_status(both), reads_self=True)
+    stored = wh.read("staging_station_status").withColumn("_stored", F.lit(1))
+    batch = batch_facts.select(*cols).withColumn("_stored", F.lit(0))
+    merged = latest_per_key(stored.unionByName(batch), ["station_id"], ["timestamp_id", "_stored"], cols)
+    wh.replace("staging_station_status", merged, reads_self=True)
 
 
 def load_stations(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> Warehouse:
@@ -104,15 +107,15 @@ def load_stations(spark: SparkSession, data_dir: str, wh: Warehouse | None = Non
     return wh
 
 
-def load_weather_batch(feed: DataFrame, wh: Warehouse) -> DataFrame:
-    """Load one batch of weather messages; returns the fact rows it appended."""
+def load_weather_batch(feed: DataFrame, wh: Warehouse) -> None:
+    """Load one batch of weather messages."""
     feed = landed.spread(feed)
     wh.append_new("weather_message_rejects", weather.message_rejects(feed), ["seq"])
     deduped = weather.dedup(weather.flatten(feed, distinct_messages=False,
                                             with_condition=True)).checkpoint()
     wh.append_new("weather_rejects", weather.null_key_rejects(deduped),
                   ["seq", *schemas.KEYS["fact_weather"]])
-    return wh.append_new("fact_weather", weather.fact_rows(deduped), schemas.KEYS["fact_weather"])
+    wh.append_new("fact_weather", weather.fact_rows(deduped), schemas.KEYS["fact_weather"])
 
 
 def load_weather(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> Warehouse:

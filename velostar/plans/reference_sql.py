@@ -398,8 +398,7 @@ NETWORK_QUERIES = {
 }
 
 
-def reference_sql() -> dict[str, str]:
-    """Complete DuckDB statements keyed by job name."""
+def _base_statements() -> dict[str, str]:
     out = {}
     for name, final in STATION_QUERIES.items():
         out[name] = f"WITH {NETWORK_CTES.strip()},\n{STATION_CTES.strip()}\n{final}"
@@ -410,3 +409,187 @@ def reference_sql() -> dict[str, str]:
     for name, final in NETWORK_QUERIES.items():
         out[name] = f"WITH {NETWORK_CTES.strip()}\n{final}"
     return out
+
+
+def _instant(local: str, zone: str) -> str:
+    """Wall-clock ``local`` in ``zone`` as an instant; a repeated hour takes the earlier instant."""
+    later = f"timezone({zone}, {local})"
+    earlier = f"(timezone({zone}, {local} - INTERVAL 1 HOUR) + INTERVAL 1 HOUR)"
+    return (f"(CASE WHEN timezone({zone}, {earlier}) = {local} AND {earlier} < {later} "
+            f"THEN {earlier} ELSE {later} END)")
+
+
+ASOF_CTES = f"""
+obs AS (
+  SELECT nw.network_id, {_instant("fw.last_updated_tz", "nw.tz_name")} AS weather_at,
+         fw.weather_latitude, fw.weather_longitude, fw.temp_c, fw.humidity, fw.weather_condition
+  FROM fact_weather fw JOIN network_weather nw
+    ON fw.city = nw.weather_name AND fw.country = nw.weather_country
+  WHERE nw.tz_name IS NOT NULL AND fw.last_updated_tz IS NOT NULL
+),
+best_obs AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY network_id, weather_at
+                                 ORDER BY weather_latitude, weather_longitude) AS rn FROM obs) WHERE rn = 1
+),
+asof_rows AS (
+  SELECT f.station_id, f.timestamp_id, f.network_id, f.free_bikes,
+         CASE WHEN f.timestamp_id - b.weather_at <= INTERVAL 180 MINUTES THEN b.weather_at END AS weather_at,
+         CASE WHEN f.timestamp_id - b.weather_at <= INTERVAL 180 MINUTES THEN b.temp_c END AS temp_c,
+         CASE WHEN f.timestamp_id - b.weather_at <= INTERVAL 180 MINUTES THEN b.humidity END AS humidity,
+         CASE WHEN f.timestamp_id - b.weather_at <= INTERVAL 180 MINUTES THEN b.weather_condition END
+           AS weather_condition
+  FROM facts f ASOF LEFT JOIN best_obs b
+    ON f.network_id = b.network_id AND f.timestamp_id >= b.weather_at
+)"""
+
+ASOF_QUERIES = {
+    "station_weather_asof": "SELECT * FROM asof_rows",
+    "weather_correlation": """
+      SELECT network_id,
+             count(*) FILTER (WHERE free_bikes IS NOT NULL AND temp_c IS NOT NULL) AS pairs_temp,
+             covar_samp(free_bikes, temp_c) / nullif(
+               stddev_samp(CASE WHEN temp_c IS NOT NULL THEN free_bikes END)
+               * stddev_samp(CASE WHEN free_bikes IS NOT NULL THEN temp_c END), 0) AS corr_temp,
+             count(*) FILTER (WHERE free_bikes IS NOT NULL AND humidity IS NOT NULL) AS pairs_humidity,
+             covar_samp(free_bikes, humidity) / nullif(
+               stddev_samp(CASE WHEN humidity IS NOT NULL THEN free_bikes END)
+               * stddev_samp(CASE WHEN free_bikes IS NOT NULL THEN humidity END), 0) AS corr_humidity
+      FROM asof_rows GROUP BY network_id""",
+    "availability_weather_hourly": """
+      SELECT network_id, date_trunc('hour', timestamp_id) AS hour_start, count(*) AS readings,
+             avg(free_bikes) AS avg_free_bikes, count(temp_c) AS weather_readings,
+             avg(temp_c) AS avg_temp_c, avg(humidity) AS avg_humidity
+      FROM asof_rows GROUP BY ALL""",
+    "rain_effect": """
+      SELECT network_id,
+             count(*) FILTER (WHERE lower(weather_condition) LIKE '%rain%') AS rain_readings,
+             avg(free_bikes) FILTER (WHERE lower(weather_condition) LIKE '%rain%') AS avg_free_rain,
+             count(*) FILTER (WHERE lower(weather_condition) NOT LIKE '%rain%') AS dry_readings,
+             avg(free_bikes) FILTER (WHERE lower(weather_condition) NOT LIKE '%rain%') AS avg_free_dry
+      FROM asof_rows WHERE weather_condition IS NOT NULL AND free_bikes IS NOT NULL GROUP BY network_id""",
+}
+
+MORE_STATION_QUERIES = {
+    "availability_heatmap": """
+      SELECT f.network_id, CAST(isodow(timezone(nw.tz_name, f.timestamp_id)) AS INTEGER) AS weekday,
+             CAST(hour(timezone(nw.tz_name, f.timestamp_id)) AS INTEGER) AS hour, count(*) AS readings,
+             avg(CASE WHEN f.free_bikes IS NOT NULL AND f.slots > 0 THEN f.free_bikes / f.slots END) AS avg_fill
+      FROM facts f JOIN network_weather nw ON f.network_id = nw.network_id
+      WHERE nw.tz_name IS NOT NULL GROUP BY ALL""",
+    "top_busiest_stations": """
+      SELECT network_id, CAST(rank AS INTEGER) AS rank, station_id, turnover FROM (
+        SELECT network_id, station_id, turnover,
+               row_number() OVER (PARTITION BY network_id ORDER BY turnover DESC, station_id) AS rank
+        FROM (SELECT network_id, station_id, sum(turnover) AS turnover FROM (
+                SELECT station_id, strftime(timestamp_id, '%Y-%m-%d') AS date,
+                       arg_min(network_id, timestamp_id) AS network_id, coalesce(sum(step), 0) AS turnover
+                FROM (SELECT *, abs(free_bikes - lag(free_bikes) OVER (PARTITION BY station_id
+                                                                       ORDER BY timestamp_id)) AS step
+                      FROM facts) GROUP BY ALL) GROUP BY ALL))
+      WHERE rank <= 10""",
+    "station_outage_sessions": """
+      , marked AS (
+        SELECT *, CASE WHEN free_bikes = 0 AND coalesce(lag(free_bikes) OVER w, -1) <> 0
+                       THEN 1 ELSE 0 END AS starts FROM facts WHERE free_bikes IS NOT NULL
+        WINDOW w AS (PARTITION BY station_id ORDER BY timestamp_id)
+      ), numbered AS (
+        SELECT *, sum(starts) OVER (PARTITION BY station_id ORDER BY timestamp_id) AS session FROM marked
+      ), runs AS (
+        SELECT station_id, session, arg_min(network_id, timestamp_id) AS network_id,
+               min(timestamp_id) AS started_at, count(*) AS readings
+        FROM numbered WHERE free_bikes = 0 GROUP BY station_id, session
+      )
+      SELECT r.station_id, r.network_id, r.started_at,
+             (SELECT min(f.timestamp_id) FROM facts f WHERE f.station_id = r.station_id
+                AND f.timestamp_id > r.started_at AND f.free_bikes > 0) AS ended_at,
+             r.readings,
+             (epoch_us((SELECT min(f.timestamp_id) FROM facts f WHERE f.station_id = r.station_id
+                AND f.timestamp_id > r.started_at AND f.free_bikes > 0)) - epoch_us(r.started_at)) / 60e6
+               AS minutes
+      FROM runs r""",
+    "station_empty_full_time": """
+      , held AS (
+        SELECT station_id, free_bikes, empty_slots, timestamp_id AS t0,
+               least(coalesce((epoch_us(lead(timestamp_id) OVER (PARTITION BY station_id ORDER BY timestamp_id))
+                               - epoch_us(timestamp_id)) / 60e6, 60), 60) AS mins
+        FROM facts
+      ), pieces AS (
+        SELECT station_id, free_bikes, empty_slots, strftime(t0, '%Y-%m-%d') AS date,
+               least(mins, (epoch_us(date_trunc('day', t0) + INTERVAL 1 DAY) - epoch_us(t0)) / 60e6) AS m
+        FROM held
+        UNION ALL
+        SELECT station_id, free_bikes, empty_slots,
+               strftime(date_trunc('day', t0) + INTERVAL 1 DAY, '%Y-%m-%d'),
+               mins - least(mins, (epoch_us(date_trunc('day', t0) + INTERVAL 1 DAY) - epoch_us(t0)) / 60e6)
+        FROM held
+      )
+      SELECT station_id, date, sum(m) AS minutes_observed,
+             coalesce(sum(m) FILTER (WHERE free_bikes = 0), 0) AS minutes_empty,
+             coalesce(sum(m) FILTER (WHERE empty_slots = 0), 0) AS minutes_full
+      FROM pieces WHERE m > 0 GROUP BY ALL""",
+    "check_string_length": """
+      SELECT table_name, key_value, column_name, CAST(length(v) AS INTEGER) AS char_length FROM (
+        SELECT 'dim_bike_networks' AS table_name, network_id AS key_value, column_name, v FROM (
+          UNPIVOT (SELECT network_id, network_id AS c_network_id, network_name AS c_network_name,
+                          city AS c_city, country AS c_country, company AS c_company FROM dim_networks)
+          ON c_network_id, c_network_name, c_city, c_country, c_company INTO NAME column_name VALUE v)
+        UNION ALL
+        SELECT 'dim_bike_stations', station_id, column_name, v FROM (
+          UNPIVOT (SELECT station_id, station_id AS c_station_id, network_id AS c_network_id,
+                          station_name AS c_station_name, city AS c_city, country AS c_country,
+                          address AS c_address, uid AS c_uid FROM dim_stations)
+          ON c_station_id, c_network_id, c_station_name, c_city, c_country, c_address, c_uid
+          INTO NAME column_name VALUE v))
+      WHERE length(v) > 255""",
+    "stream_availability_windows": """
+      SELECT network_id, time_bucket(INTERVAL 15 MINUTES, last_updated_tz) AS window_start,
+             count(*) AS readings, avg(free_bikes) AS avg_free_bikes, min(free_bikes) AS min_free_bikes
+      FROM st_dedup WHERE last_updated_tz IS NOT NULL GROUP BY ALL""",
+    "stream_stale_readings": """
+      SELECT network_id, time_bucket(INTERVAL 15 MINUTES, enqueued_at) AS window_start, count(*) AS readings,
+             count(*) FILTER (WHERE last_updated_tz IS NULL
+                              OR (epoch_us(enqueued_at) - epoch_us(last_updated_tz)) / 60e6 > 15) AS stale
+      FROM st_clean GROUP BY ALL""",
+}
+
+MORE_WEATHER_QUERIES = {
+    "weather_times_utc": f"""
+      SELECT fw.country, fw.city, fw.weather_latitude, fw.weather_longitude, fw.localtime_tz, z.tz_name,
+             {_instant("fw.last_updated_tz", "z.tz_name")} AS last_updated_utc,
+             {_instant("fw.localtime_tz", "z.tz_name")} AS localtime_utc
+      FROM fact_weather fw JOIN (SELECT DISTINCT weather_name, weather_country, tz_name FROM network_weather
+                                 WHERE tz_name IS NOT NULL) z
+        ON fw.city = z.weather_name AND fw.country = z.weather_country""",
+    "weather_change_detection": """
+      SELECT country, city, weather_latitude, weather_longitude, localtime_tz, last_updated_tz, temp_c,
+             feelslike_c, heat_index, wind_mph, wind_degree, wind_dir, humidity, cloud, weather_condition
+      FROM (SELECT *, lag((temp_c, feelslike_c, heat_index, wind_mph, wind_degree, wind_dir, humidity, cloud,
+                           weather_condition)) OVER w AS prev, row_number() OVER w AS rn
+            FROM fact_weather WHERE last_updated_tz IS NOT NULL
+            WINDOW w AS (PARTITION BY country, city
+                         ORDER BY last_updated_tz, localtime_tz, weather_latitude, weather_longitude))
+      WHERE rn = 1 OR prev IS DISTINCT FROM (temp_c, feelslike_c, heat_index, wind_mph, wind_degree, wind_dir,
+                                             humidity, cloud, weather_condition)""",
+}
+
+MORE_POLL_QUERIES = {
+    "stream_poll_health": """
+      SELECT feed, time_bucket(INTERVAL 5 MINUTES, requested_at) AS window_start, count(*) AS attempts,
+             count(*) FILTER (WHERE status IS NULL OR status <> 200) AS failures,
+             avg(latency_ms) AS avg_latency_ms
+      FROM poll_log GROUP BY ALL""",
+}
+
+def reference_sql() -> dict[str, str]:
+    """Complete DuckDB statements keyed by job name."""
+    out = _base_statements()
+    st = f"WITH {NETWORK_CTES.strip()},\n{STATION_CTES.strip()}"
+    for name, final in MORE_STATION_QUERIES.items():
+        out[name] = f"{st}\n{final}"
+    for name, final in ASOF_QUERIES.items():
+        out[name] = f"{st},\n{WEATHER_CTES.strip()},\n{ASOF_CTES.strip()}\n{final}"
+    for name, final in MORE_WEATHER_QUERIES.items():
+        out[name] = f"WITH {WEATHER_CTES.strip()}\n{final}"
+    out.update(MORE_POLL_QUERIES)
+    return out

@@ -66,6 +66,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas: dict[str, T.StructType] = {**schemas.STAR_TABLES, **QUARANTINE}
+        self._created: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -94,9 +95,12 @@ class Warehouse:
 
     def create(self, name: str) -> None:
         """Create the table empty if it does not exist (``CREATE TABLE IF NOT EXISTS``)."""
+        if name in self._created:
+            return
         if not self.exists(name):
             empty = self.spark.createDataFrame([], self._storage_schema(name))
             self._write(name, empty, "overwrite")
+        self._created.add(name)
 
     def create_all(self) -> None:
         for name in self.schemas:
@@ -126,12 +130,14 @@ class Warehouse:
             writer = writer.partitionBy(PARTITIONS[name][0])
         writer.parquet(self.path(name))
 
-    def append_new(self, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
-        """Append the rows whose key is not stored yet; returns the rows appended.
+    def append_new(self, name: str, df: DataFrame, keys: list[str]) -> None:
+        """Append the rows whose key is not stored yet.
 
         Duplicate keys within ``df`` must already be resolved by the caller.
         For partitioned tables only the partitions present in ``df`` are
-        scanned for existing keys.
+        scanned for existing keys.  The stored files are listed when the
+        write is planned and new files become visible only at job commit,
+        so a retried task sees the same stored keys.
         """
         self.create(name)
         new = self._with_partition(name, df)
@@ -145,9 +151,7 @@ class Warehouse:
             join_keys = list(keys)
         existing = stored.select(*join_keys)
         fresh = new.join(existing, [new[k].eqNullSafe(existing[k]) for k in join_keys], "left_anti")
-        fresh = fresh.checkpoint()
         self._write(name, fresh, "append")
-        return fresh.select(*schemas.columns(self.schemas[name]))
 
     def replace(self, name: str, df: DataFrame, reads_self: bool = False) -> None:
         """Rewrite the table with ``df`` as its whole content."""
