@@ -17,6 +17,7 @@ def _catalog(spark):
         return entry
 
     no_loc = {"id": "noloc", "name": "X"}
+    # Catalogue fetches made up for the test, including a failed fetch and a broken body.
     rows = [
         (1, dt.datetime(2026, 3, 2), 200, doc(net("a"), net("b", country="us"), no_loc, net("c", company=()))),
         (2, dt.datetime(2026, 3, 3), 503, "<html>error</html>"),

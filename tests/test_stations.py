@@ -7,6 +7,7 @@ from velostar.operators import analytics, star, stations
 
 
 def _feed(spark):
+    # Snapshots and broken bodies below are made up for the test.
     good = snapshot("net-a", [
         station("s1", free=3, last_updated=1704067200),
         station("s2", lat=90.0, lon=-180.0, last_updated=1704067200),

@@ -32,17 +32,23 @@ def new_warehouse(spark: SparkSession, name: str = "star") -> Warehouse:
     return Warehouse(spark, work_dir(spark, name))
 
 
-def load_networks(spark: SparkSession, catalog: DataFrame, wh: Warehouse,
-                  ids_path: str | None = None) -> DataFrame:
-    """Replace ``dim_bike_networks`` from the latest good catalogue and export the ids."""
+def load_networks(spark: SparkSession, catalog: DataFrame, wh: Warehouse) -> DataFrame:
+    """Replace ``dim_bike_networks`` from the latest good catalogue and export the ids.
+
+    The id list is written as CSV to ``network_ids_path(wh)``, replacing the
+    previous list, for the station poller to read.
+    """
     dim = networks.network_dimension(catalog)
     wh.replace("dim_bike_networks", dim)
     stored = wh.read("dim_bike_networks")
-    handoff.write_csv(networks.network_ids(stored), ids_path or wh.path("handoff_network_ids"),
-                      single_file=True)
+    handoff.write_csv(networks.network_ids(stored), network_ids_path(wh), single_file=True)
     return stored
 
 
+def network_ids_path(wh: Warehouse) -> str:
+    return wh.path("handoff/network_ids")
+
+
 def merge_station_dimension(wh: Warehouse, batch_latest: DataFrame) -> None:
     """Upsert the station dimension with the latest reading per station of a batch.
 
@@ -150,9 +156,8 @@ def staging_station_status_build(spark: SparkSession, data_dir: str) -> DataFram
 def network_ids_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the served network ids as CSV and read the file back."""
     wh = new_warehouse(spark)
-    path = wh.path("network_ids_csv")
-    load_networks(spark, landed.read(spark, data_dir, "network_catalog"), wh, ids_path=path)
-    return handoff.read_csv(spark, path, handoff.NETWORK_IDS_SCHEMA)
+    load_networks(spark, landed.read(spark, data_dir, "network_catalog"), wh)
+    return handoff.read_csv(spark, network_ids_path(wh), handoff.NETWORK_IDS_SCHEMA)
 
 
 def coordinate_list_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -529,7 +529,8 @@ MORE_STATION_QUERIES = {
              coalesce(sum(m) FILTER (WHERE empty_slots = 0), 0) AS minutes_full
       FROM pieces WHERE m > 0 GROUP BY ALL""",
     "check_string_length": """
-      SELECT table_name, key_value, column_name, CAST(length(v) AS INTEGER) AS char_length FROM (
+      SELECT table_name, key_value, substr(column_name, 3) AS column_name,
+             CAST(length(v) AS INTEGER) AS char_length FROM (
         SELECT 'dim_bike_networks' AS table_name, network_id AS key_value, column_name, v FROM (
           UNPIVOT (SELECT network_id, network_id AS c_network_id, network_name AS c_network_name,
                           city AS c_city, country AS c_country, company AS c_company FROM dim_networks)
