@@ -593,4 +593,89 @@ def reference_sql() -> dict[str, str]:
     for name, final in MORE_WEATHER_QUERIES.items():
         out[name] = f"WITH {WEATHER_CTES.strip()}\n{final}"
     out.update(MORE_POLL_QUERIES)
+    out.update(catalog_and_profile_sql())
+    return out
+
+
+_DESC = "network_name, latitude, longitude, city, country, company"
+
+CATALOG_HISTORY_CTES = f"""
+doc_seq AS (
+  SELECT doc_id, fetched_at, row_number() OVER (ORDER BY fetched_at, doc_id) AS idx,
+         lag(doc_id) OVER (ORDER BY fetched_at, doc_id) AS prev_doc_id FROM cat_docs
+),
+listed AS (
+  SELECT l.*, d.idx FROM (
+    SELECT doc_id, fetched_at, network_id, network_name, latitude, longitude, city, country, company,
+           row_number() OVER (PARTITION BY doc_id, network_id ORDER BY pos) AS rn
+    FROM cat_rows WHERE network_id IS NOT NULL) l JOIN doc_seq d USING (doc_id) WHERE rn = 1
+)"""
+
+CATALOG_HISTORY_QUERIES = {
+    "network_catalog_changes": f"""
+      , pairs AS (SELECT doc_id, prev_doc_id FROM doc_seq WHERE prev_doc_id IS NOT NULL)
+      , cur AS (SELECT p.doc_id, p.prev_doc_id, l.network_id, ({_DESC}) AS d FROM pairs p
+                JOIN listed l ON l.doc_id = p.doc_id)
+      , prv AS (SELECT p.doc_id, p.prev_doc_id, l.network_id, ({_DESC}) AS d FROM pairs p
+                JOIN listed l ON l.doc_id = p.prev_doc_id)
+      , both_sides AS (
+          SELECT coalesce(c.doc_id, p.doc_id) AS doc_id, coalesce(c.prev_doc_id, p.prev_doc_id) AS prev_doc_id,
+                 coalesce(c.network_id, p.network_id) AS network_id, c.d AS cd, p.d AS pd,
+                 c.network_id IS NOT NULL AS in_cur, p.network_id IS NOT NULL AS in_prev
+          FROM cur c FULL OUTER JOIN prv p ON c.doc_id = p.doc_id AND c.network_id = p.network_id)
+      SELECT doc_id, prev_doc_id, network_id, 'added' AS change FROM both_sides WHERE NOT in_prev
+      UNION ALL SELECT doc_id, prev_doc_id, network_id, 'removed' FROM both_sides WHERE NOT in_cur
+      UNION ALL SELECT doc_id, prev_doc_id, network_id, 'renamed' FROM both_sides
+        WHERE in_cur AND in_prev AND cd[1] IS DISTINCT FROM pd[1]
+      UNION ALL SELECT doc_id, prev_doc_id, network_id, 'relocated' FROM both_sides
+        WHERE in_cur AND in_prev AND (cd[2], cd[3], cd[4], cd[5]) IS DISTINCT FROM (pd[2], pd[3], pd[4], pd[5])
+      UNION ALL SELECT doc_id, prev_doc_id, network_id, 'company_changed' FROM both_sides
+        WHERE in_cur AND in_prev AND cd[6] IS DISTINCT FROM pd[6]""",
+    "network_history": f"""
+      , marked AS (
+          SELECT *, CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1
+                              OR lag(({_DESC})) OVER w IS DISTINCT FROM ({_DESC}) THEN 1 ELSE 0 END AS new_v
+          FROM listed WINDOW w AS (PARTITION BY network_id ORDER BY idx))
+      , numbered AS (SELECT *, sum(new_v) OVER (PARTITION BY network_id ORDER BY idx) AS v FROM marked)
+      , versions AS (
+          SELECT network_id, v, arg_min(({_DESC}), idx) AS d, min(fetched_at) AS valid_from,
+                 max(idx) AS last_idx FROM numbered GROUP BY network_id, v)
+      SELECT x.network_id, x.d[1] AS network_name, x.d[2] AS latitude, x.d[3] AS longitude, x.d[4] AS city,
+             x.d[5] AS country, x.d[6] AS company, x.valid_from, n.fetched_at AS valid_to,
+             n.fetched_at IS NULL AS is_current
+      FROM versions x LEFT JOIN doc_seq n ON n.idx = x.last_idx + 1""",
+}
+
+# Columns of the flattened feeds and whether a zero count applies (numeric types).
+STATION_FLAT_COLUMNS = [
+    ("seq", True), ("enqueued_at", False), ("pos", True), ("network_id", False), ("city", False),
+    ("country", False), ("station_id", False), ("station_name", False), ("latitude", True),
+    ("longitude", True), ("free_bikes", True), ("empty_slots", True), ("uid", False), ("number", True),
+    ("is_renting", False), ("is_returning", False), ("last_updated", True), ("address", False),
+    ("slots", True), ("normal_bikes", True), ("ebikes", True), ("has_ebikes", False)]
+WEATHER_FLAT_COLUMNS = [
+    ("seq", True), ("enqueued_at", False), ("city", False), ("country", False), ("weather_latitude", True),
+    ("weather_longitude", True), ("localtime", False), ("last_updated", False), ("temp_c", True),
+    ("wind_mph", True), ("wind_degree", True), ("wind_dir", False), ("humidity", True), ("cloud", True),
+    ("feelslike_c", True), ("heatindex_c", True)]
+
+
+def _profile(table: str, columns) -> str:
+    parts = []
+    for name, numeric in columns:
+        zeros = f"count(*) FILTER (WHERE {name} = 0)" if numeric else "CAST(NULL AS BIGINT)"
+        parts.append(f"SELECT '{name}' AS column_name, count(*) AS rows, "
+                     f"count(*) FILTER (WHERE {name} IS NULL) AS nulls, {zeros} AS zeros, "
+                     f"count(*) FILTER (WHERE {name} IS NULL) / nullif(count(*), 0) AS null_rate FROM {table}")
+    return "\n      UNION ALL ".join(parts)
+
+
+def catalog_and_profile_sql() -> dict[str, str]:
+    out = {}
+    for name, final in CATALOG_HISTORY_QUERIES.items():
+        out[name] = f"WITH {NETWORK_CTES.strip()},\n{CATALOG_HISTORY_CTES.strip()}\n{final}"
+    out["completeness_profile_stations"] = (
+        f"WITH {NETWORK_CTES.strip()},\n{STATION_CTES.strip()}\n{_profile('st_flat', STATION_FLAT_COLUMNS)}")
+    out["completeness_profile_weather"] = (
+        f"WITH {WEATHER_CTES.strip()}\n{_profile('wt_flat', WEATHER_FLAT_COLUMNS)}")
     return out

@@ -48,3 +48,18 @@ def publish_kafka(fetches: DataFrame, bootstrap_servers: str, topic: str,
     out = messages(fetches).select(F.col("seq").cast("string").alias("key"), F.col("body").alias("value"))
     (out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
      .option("topic", topic).options(**(options or {})).save())
+
+
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                      options: dict[str, str] | None = None) -> DataFrame:
+    """A hub topic as a stream with the landed feed's layout (needs the Spark Kafka connector).
+
+    The message offset serves as ``seq`` and the broker timestamp as
+    ``enqueued_at``; reading starts at the earliest retained offset so a
+    first run does not miss messages published before it started.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic).option("startingOffsets", "earliest")
+           .options(**(options or {})).load())
+    return raw.select(F.col("offset").alias("seq"), F.col("timestamp").alias("enqueued_at"),
+                      F.col("value").alias("body"))

@@ -10,7 +10,6 @@ Each is stored as Parquet named ``<table>.parquet`` inside a data folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -47,15 +46,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Repartition ``df`` across all cores when it has fewer partitions than cores.
 
-    The spread rows are persisted (memory, then disk): without that barrier
-    Catalyst pushes a filter on the parsed body below the round-robin
-    exchange and the parsing runs in the few original tasks after all.
-    Only inputs with fewer splits than cores are spread, so what is kept
-    is small; a lost block is recomputed from the source.
+    The spread rows are checkpointed to the shared checkpoint folder: the
+    checkpoint is a barrier Catalyst does not push filters through, and it
+    survives the loss of an executor.  Only inputs with fewer splits than
+    cores are spread, so what is written is small.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+        return df.repartition(cores).checkpoint()
     return df
 
 
