@@ -57,7 +57,10 @@ def nearest_points(stations: DataFrame, points: DataFrame) -> DataFrame:
     ``points`` has distinct ``weather_latitude, weather_longitude``.
     Ties go to the smallest latitude, then longitude.
     """
-    pending = stations.select("station_id", "latitude", "longitude")
+    # Both inputs are small (one row per station, one per point) and are read
+    # once per grid level: materialise them so upstream work is not repeated.
+    pending = stations.select("station_id", "latitude", "longitude").checkpoint()
+    points = points.select("weather_latitude", "weather_longitude").checkpoint()
     resolved = []
     for size in CELL_DEGREES:
         n_lon = round(360 / size)
@@ -74,10 +77,11 @@ def nearest_points(stations: DataFrame, points: DataFrame) -> DataFrame:
             F.pmod(_cell(F.col("longitude"), size) + F.col("o.dx"), F.lit(n_lon)).alias("cx"))
         best = _best(probes.join(cells, ["cy", "cx"]))
         border = _border_km(F.col("latitude"), F.col("longitude"), size)
+        best = best.checkpoint()
         sure = best.where(F.col("b.distance_km") <= border)
         resolved.append(sure.select("station_id", "b.*"))
         pending = pending.join(sure.select("station_id", "latitude", "longitude"),
-                               ["station_id", "latitude", "longitude"], "left_anti")
+                               ["station_id", "latitude", "longitude"], "left_anti").checkpoint()
     # Stations with no point within the coarsest block: compare with every point.
     rest = _best(pending.crossJoin(points.select("weather_latitude", "weather_longitude")))
     resolved.append(rest.select("station_id", "b.*"))
