@@ -594,6 +594,7 @@ def reference_sql() -> dict[str, str]:
         out[name] = f"WITH {WEATHER_CTES.strip()}\n{final}"
     out.update(MORE_POLL_QUERIES)
     out.update(catalog_and_profile_sql())
+    out["feed_lateness_profile"] = LATENESS_SQL
     return out
 
 
@@ -679,3 +680,28 @@ def catalog_and_profile_sql() -> dict[str, str]:
     out["completeness_profile_weather"] = (
         f"WITH {WEATHER_CTES.strip()}\n{_profile('wt_flat', WEATHER_FLAT_COLUMNS)}")
     return out
+
+
+LATENESS_SQL = f"""
+WITH st AS (
+  SELECT 'stations' AS feed, seq, enqueued_at,
+         list_min(list_transform(
+           json_extract_string(CAST(t AS JSON), '$.network.stations[*].timestamp'),
+           lambda x: TRY_CAST(x AS TIMESTAMPTZ))) AS polled_at
+  FROM (SELECT seq, any_value(enqueued_at) AS enqueued_at, any_value({_NAN_FIX}) AS t
+        FROM station_feed GROUP BY seq)
+  WHERE {_usable("t", "network")}
+), wt AS (
+  SELECT 'weather' AS feed, seq, enqueued_at,
+         to_timestamp({_int(_j("CAST(t AS JSON)", "$.location.localtime_epoch"), "BIGINT")}) AS polled_at
+  FROM (SELECT seq, any_value(enqueued_at) AS enqueued_at, any_value({_NAN_FIX}) AS t
+        FROM weather_feed GROUP BY seq)
+  WHERE {_usable("t", "location")}
+), lags AS (
+  SELECT feed, enqueued_at, (epoch_us(enqueued_at) - epoch_us(polled_at)) / 60e6 AS lag
+  FROM (SELECT * FROM st UNION ALL SELECT * FROM wt) WHERE polled_at IS NOT NULL
+)
+SELECT feed, strftime(enqueued_at, '%Y-%m-%d') AS date,
+       CASE WHEN lag < 1 THEN '<1m' WHEN lag < 10 THEN '1-10m' WHEN lag < 60 THEN '10-60m' ELSE '>=60m' END
+         AS bucket, count(*) AS messages
+FROM lags GROUP BY ALL"""
