@@ -109,3 +109,15 @@ def test_availability_windows_match_batch(spark, sf001):
     expect = dedup.groupBy("network_id", F.window("last_updated_tz", "15 minutes").start.alias("ws")).agg(
         F.count(F.lit(1)), F.avg("free_bikes"), F.min("free_bikes"))
     assert _key_rows(got, got.columns) == _key_rows(expect, expect.columns)
+
+
+def test_reports_on_stored_tables_match_reports_on_feeds(spark, sf001):
+    from velostar.operators import analytics
+    wh = loads.load_weather(spark, sf001, loads.load_stations(spark, sf001))
+    stored = Inputs(spark, sf001, wh)
+    derived = Inputs(spark, sf001)
+    a = analytics.network_daily_report(stored.station_facts, stored.dim_networks)
+    b = analytics.network_daily_report(derived.station_facts, derived.dim_networks)
+    assert _key_rows(a, a.columns) == _key_rows(b, b.columns)
+    assert _key_rows(stored.weather_facts, stored.weather_facts.columns) == \
+        _key_rows(derived.weather_facts, derived.weather_facts.columns)

@@ -1,7 +1,10 @@
 """The shared intermediate DataFrames of one data folder.
 
 Built lazily: nothing runs until a job acts on a DataFrame, and Catalyst
-prunes the columns each job does not use.
+prunes the columns each job does not use.  Given a ``Warehouse`` that the
+loads have filled, the star tables are read from it instead of being
+derived from the hub messages again, which is how reports should run at
+scale: parse the feeds once in the loads, then aggregate the stored facts.
 """
 
 from __future__ import annotations
@@ -12,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import networks, star, stations, weather
 from ..sources import landed
+from ..warehouse import Warehouse
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.warehouse = warehouse
 
     def table(self, name: str) -> DataFrame:
         return landed.read(self.spark, self.data_dir, name)
@@ -44,6 +49,8 @@ class Inputs:
 
     @cached_property
     def dim_networks(self) -> DataFrame:
+        if self.warehouse:
+            return self.warehouse.read("dim_bike_networks")
         return networks.network_dimension(self.catalog)
 
     @cached_property
@@ -60,14 +67,20 @@ class Inputs:
 
     @cached_property
     def station_facts(self) -> DataFrame:
+        if self.warehouse:
+            return self.warehouse.read("fact_stations_status")
         return star.facts(self.station_dedup, self.dim_networks)
 
     @cached_property
     def dim_stations(self) -> DataFrame:
+        if self.warehouse:
+            return self.warehouse.read("dim_bike_stations")
         return star.dim_stations(self.station_dedup, self.dim_networks)
 
     @cached_property
     def dim_time(self) -> DataFrame:
+        if self.warehouse:
+            return self.warehouse.read("dim_time")
         return star.dim_time(self.station_facts)
 
     @cached_property
@@ -76,4 +89,6 @@ class Inputs:
 
     @cached_property
     def weather_facts(self) -> DataFrame:
+        if self.warehouse:
+            return self.warehouse.read("fact_weather")
         return weather.fact_rows(weather.observations(self.weather_feed))
