@@ -99,3 +99,15 @@ def rain_effect(asof: DataFrame) -> DataFrame:
         F.avg(F.when(rainy, F.col("free_bikes"))).alias("avg_free_rain"),
         F.count_if(~rainy).alias("dry_readings"),
         F.avg(F.when(~rainy, F.col("free_bikes"))).alias("avg_free_dry"))
+
+
+def weather_coverage_by_network(asof: DataFrame) -> DataFrame:
+    """Per network, how many readings found weather within the age limit, and the share.
+
+    A low share points at a missing or misspelt weather place, a missing
+    time zone, or a gap in the weather feed.
+    """
+    return asof.groupBy("network_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("weather_at").alias("with_weather"),
+        (F.count("weather_at") / F.count(F.lit(1))).alias("weather_share"))

@@ -461,6 +461,10 @@ ASOF_QUERIES = {
              avg(free_bikes) AS avg_free_bikes, count(temp_c) AS weather_readings,
              avg(temp_c) AS avg_temp_c, avg(humidity) AS avg_humidity
       FROM asof_rows GROUP BY ALL""",
+    "weather_coverage_by_network": """
+      SELECT network_id, count(*) AS readings, count(weather_at) AS with_weather,
+             count(weather_at) / count(*) AS weather_share
+      FROM asof_rows GROUP BY network_id""",
     "rain_effect": """
       SELECT network_id,
              count(*) FILTER (WHERE lower(weather_condition) LIKE '%rain%') AS rain_readings,

@@ -213,6 +213,10 @@ def free_bikes_forecast(spark, data_dir, horizon_hours: int = 3, holdout_hours:
     return forecast.free_bikes_forecast(station_weather_asof(spark, data_dir), horizon_hours, holdout_hours)
 
 
+def weather_coverage_by_network(spark, data_dir) -> DataFrame:
+    return weather_join.weather_coverage_by_network(station_weather_asof(spark, data_dir))
+
+
 def rain_effect(spark, data_dir) -> DataFrame:
     return weather_join.rain_effect(station_weather_asof(spark, data_dir))
 
