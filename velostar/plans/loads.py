@@ -56,12 +56,13 @@ def merge_station_dimension(wh: Warehouse, batch_latest: DataFrame) -> None:
     reading is later by (update time with null lowest, then arrival).  The
     rule is order-independent, so merging the same batch twice changes nothing.
     """
-    wh.create("dim_bike_stations")
-    stored = wh.read_stored("dim_bike_stations")
-    both = stored.unionByName(batch_latest.select(*DIM_STATION_STORED))
+    both = batch_latest.select(*DIM_STATION_STORED)
+    stored = wh.exists("dim_bike_stations")
+    if stored:
+        both = wh.read_stored("dim_bike_stations").unionByName(both)
     merged = latest_per_key(both, ["station_id"], ["last_updated_tz", *stations.ARRIVAL],
                             DIM_STATION_STORED)
-    wh.replace("dim_bike_stations", merged, reads_self=True)
+    wh.replace("dim_bike_stations", merged, reads_self=stored)
 
 
 def load_station_batch(feed: DataFrame, dim_networks: DataFrame, wh: Warehouse) -> None:
@@ -96,12 +97,13 @@ def merge_staging(wh: Warehouse, batch_facts: DataFrame) -> None:
     the fact table keeps the first arrival of a key; so replaying a batch,
     even with changed counts, leaves staging equal to the facts.
     """
-    wh.create("staging_station_status")
     cols = schemas.columns(schemas.STAGING_STATION_STATUS)
-    stored = wh.read("staging_station_status").withColumn("_stored", F.lit(1))
-    batch = batch_facts.select(*cols).withColumn("_stored", F.lit(0))
-    merged = latest_per_key(stored.unionByName(batch), ["station_id"], ["timestamp_id", "_stored"], cols)
-    wh.replace("staging_station_status", merged, reads_self=True)
+    both = batch_facts.select(*cols).withColumn("_stored", F.lit(0))
+    stored = wh.exists("staging_station_status")
+    if stored:
+        both = wh.read("staging_station_status").withColumn("_stored", F.lit(1)).unionByName(both)
+    merged = latest_per_key(both, ["station_id"], ["timestamp_id", "_stored"], cols)
+    wh.replace("staging_station_status", merged, reads_self=stored)
 
 
 def load_stations(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> Warehouse:

@@ -85,22 +85,24 @@ class Warehouse:
         return schema
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.schema(self._storage_schema(name)).parquet(self.path(name)).limit(0).collect()
+        """Whether the table has been written (resolving the path runs no Spark job)."""
+        if name in self._created:
             return True
+        try:
+            self.spark.read.schema(self._storage_schema(name)).parquet(self.path(name))
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return False
             raise
+        self._created.add(name)
+        return True
 
     def create(self, name: str) -> None:
         """Create the table empty if it does not exist (``CREATE TABLE IF NOT EXISTS``)."""
-        if name in self._created:
-            return
         if not self.exists(name):
             empty = self.spark.createDataFrame([], self._storage_schema(name))
             self._write(name, empty, "overwrite")
-        self._created.add(name)
+            self._created.add(name)
 
     def create_all(self) -> None:
         for name in self.schemas:
@@ -139,8 +141,11 @@ class Warehouse:
         write is planned and new files become visible only at job commit,
         so a retried task sees the same stored keys.
         """
-        self.create(name)
         new = self._with_partition(name, df)
+        if not self.exists(name):
+            self._write(name, new, "append")
+            self._created.add(name)
+            return
         stored = self._read_stored(name)
         if name in PARTITIONS:
             part = PARTITIONS[name][0]
@@ -159,6 +164,7 @@ class Warehouse:
         if reads_self:
             out = out.checkpoint()
         self._write(name, out, "overwrite")
+        self._created.add(name)
 
     def upsert(self, name: str, df: DataFrame, keys: list[str]) -> None:
         """Insert or replace rows by key: stored rows whose key is in ``df`` are replaced."""
