@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from helpers import feed, snapshot, station
 from velostar.operators import analytics, star, stations
 

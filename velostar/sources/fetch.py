@@ -4,7 +4,7 @@ The request list (network ids, or distinct station coordinates) is a
 DataFrame; it is spread over ``partitions`` tasks and each task fetches its
 requests with a caller-supplied transport, recording status, body and error
 per request.  Concurrency is bounded by the number of tasks, and no request
-or response passes through the driver.  A transport is any picklable
+or response passes through the Spark driver.  A transport is any picklable
 callable ``url -> (status, body, error)``; the API key is added by the
 transport, so it never appears in a column.
 """

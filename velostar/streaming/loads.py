@@ -13,7 +13,6 @@ fresh message carrying a days-old reading is loaded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..plans import loads
 from ..sources import landed
