@@ -88,12 +88,15 @@ st_usable AS (
   SELECT seq, enqueued_at, CAST(t AS JSON) AS j FROM st_msgs
   WHERE {_usable("t", "network")}
 ),
+st_arrays AS (
+  SELECT seq, enqueued_at, j,
+         CASE WHEN json_type(j, '$.network.stations') = 'ARRAY'
+              THEN json_extract(j, '$.network.stations[*]') ELSE [] END AS arr
+  FROM st_usable
+),
 st_exploded AS (
-  SELECT seq, enqueued_at, j, CAST(p AS INTEGER) AS pos,
-         json_extract(j, '$.network.stations[' || p || ']') AS s
-  FROM st_usable,
-       range(CAST(CASE WHEN json_type(j, '$.network.stations') = 'ARRAY'
-                       THEN json_array_length(j, '$.network.stations') ELSE 0 END AS BIGINT)) t(p)
+  SELECT seq, enqueued_at, j, CAST(unnest(range(len(arr))) AS INTEGER) AS pos, unnest(arr) AS s
+  FROM st_arrays
 ),
 st_flat AS (
   SELECT seq, enqueued_at, pos,
