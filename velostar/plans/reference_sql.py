@@ -48,7 +48,7 @@ _NAN_FIX = r"""regexp_replace(decode(body), '([:\[,]\s*)NaN(\s*[,}\]])', '\1"__N
 
 NETWORK_CTES = f"""
 cat_docs AS (
-  SELECT doc_id, fetched_at, CAST(body AS JSON) AS j FROM network_catalog
+  SELECT doc_id, fetched_at, TRY_CAST(body AS JSON) AS j FROM network_catalog
   WHERE status = 200 AND json_valid(body) AND json_type(body, '$.networks') = 'ARRAY'
 ),
 cat_flat AS (
@@ -85,7 +85,7 @@ st_msgs AS (
         FROM station_feed GROUP BY seq)
 ),
 st_usable AS (
-  SELECT seq, enqueued_at, CAST(t AS JSON) AS j FROM st_msgs
+  SELECT seq, enqueued_at, TRY_CAST(t AS JSON) AS j FROM st_msgs
   WHERE {_usable("t", "network")}
 ),
 st_arrays AS (
@@ -168,7 +168,7 @@ wt_flat AS (
          {_dbl(_j(_W, "$.current.feelslike_c"))} AS feelslike_c,
          {_dbl(_j(_W, "$.current.heatindex_c"))} AS heatindex_c,
          {_str(_j(_W, "$.current.condition.text"))} AS weather_condition
-  FROM (SELECT seq, enqueued_at, CAST(t AS JSON) AS j FROM wt_msgs
+  FROM (SELECT seq, enqueued_at, TRY_CAST(t AS JSON) AS j FROM wt_msgs
         WHERE {_usable("t", "location")})
 ),
 wt_dedup AS (
@@ -693,14 +693,14 @@ LATENESS_SQL = f"""
 WITH st AS (
   SELECT 'stations' AS feed, seq, enqueued_at,
          list_min(list_transform(
-           json_extract_string(CAST(t AS JSON), '$.network.stations[*].timestamp'),
+           json_extract_string(TRY_CAST(t AS JSON), '$.network.stations[*].timestamp'),
            lambda x: TRY_CAST(x AS TIMESTAMPTZ))) AS polled_at
   FROM (SELECT seq, any_value(enqueued_at) AS enqueued_at, any_value({_NAN_FIX}) AS t
         FROM station_feed GROUP BY seq)
   WHERE {_usable("t", "network")}
 ), wt AS (
   SELECT 'weather' AS feed, seq, enqueued_at,
-         to_timestamp({_int(_j("CAST(t AS JSON)", "$.location.localtime_epoch"), "BIGINT")}) AS polled_at
+         to_timestamp({_int(_j("TRY_CAST(t AS JSON)", "$.location.localtime_epoch"), "BIGINT")}) AS polled_at
   FROM (SELECT seq, any_value(enqueued_at) AS enqueued_at, any_value({_NAN_FIX}) AS t
         FROM weather_feed GROUP BY seq)
   WHERE {_usable("t", "location")}
