@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -30,10 +30,13 @@ BANDS, ROWS = 32, 5
 
 #: One-permutation MinHash samples that the odd sketch folds: a set's smallest shingle in each of so many bins.
 BINS = 1 << 14
-SKETCH_LONGS = 32
+SKETCH_LONGS = 16
 
-#: Rounds in which a band's documents meet one member of its largest group each.
-LEADER_ROUNDS = 3
+#: Members of a band's largest group that its other documents meet in a round.
+LEADERS = 3
+
+#: Of the leaders a document meets, the nearest two are compared with it, in two rounds; at last all that are left.
+ROUNDS = (2, 2, None)
 
 IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -112,18 +115,21 @@ def _confirm(like: Likeness):
     return run
 
 
-def _may_be_alike(like: Likeness) -> Column:
-    """Whether the odd sketches of ``x`` and ``y`` allow a link.
+def _differing_bits() -> Column:
+    """Bits in which the odd sketches of ``x`` and ``y`` differ: at most one for each sample that does."""
+    return sum((F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
+
+
+def _allowed_bits(like: Likeness) -> Column:
+    """The most bits in which the sketches of near-copies ``x`` and ``y`` differ.
 
-    Two bits differ for at most each sample that differs.  Alike sets of ``n``
-    shingles together differ in (100 - p) / (100 + p) of n; a differing shingle
-    can also uncover a common one in its bin, which the second term allows for.
+    Near-copies with ``n`` shingles together differ in (100 - p) / (100 + p) of n; a
+    differing shingle can also uncover a common one in its bin, which the rest allows for.
     """
-    bits = sum((F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH_LONGS)), F.lit(0))
     total = F.col("x.size") + F.col("y.size")
     differing = total * ((100 - like.percent) / (100 + like.percent))
     uncovered = differing * F.least(total / (2.0 * BINS), F.lit(1.0))
-    return bits <= differing + uncovered + 6 * F.sqrt(uncovered) + 1
+    return differing + uncovered + 6 * F.sqrt(uncovered) + 1
 
 
 def group(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
@@ -146,20 +152,29 @@ def group(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     marks = sketches.join(ids, "doc_id").select("doc_id", "size", "sketch").checkpoint()
     groups = ids.withColumn("part", F.col("doc_id"))
 
-    for step in range(LEADER_ROUNDS + 1):
+    for nearest in ROUNDS:
         placed = bands.join(groups, "doc_id")
-        sizes = placed.groupBy("band", "part").agg(F.count("*").alias("docs"), F.min_by("doc_id", F.xxhash64("doc_id", "band", F.lit(step))).alias("leader"))
-        largest = sizes.groupBy("band").agg(F.max(F.struct("docs", "part", "leader")).alias("top"), F.count("*").alias("parts")).filter("parts > 1")
+        some = [F.min_by("doc_id", F.xxhash64("doc_id", "band", F.lit(i))) for i in range(LEADERS)]
+        parts = placed.groupBy("band", "part").agg(F.count("*").alias("docs"), F.array_distinct(F.array(*some)).alias("leaders"))
+        largest = parts.groupBy("band").agg(F.max(F.struct("docs", F.xxhash64("band", "part"), "part", "leaders")).alias("top"), F.count("*").alias("parts")).filter("parts > 1")
         outside = placed.join(largest, "band").filter("part != top.part")
-        if step < LEADER_ROUNDS:
-            pairs = outside.select("doc_id", F.col("top.leader").alias("other"))
+        if nearest:
+            met = outside.select(F.col("doc_id").alias("one"), F.explode("top.leaders").alias("other")).distinct()
+            close = met.join(marks.alias("x"), F.col("one") == F.col("x.doc_id")).join(marks.alias("y"), F.col("other") == F.col("y.doc_id"))
+            close = close.filter(_differing_bits() <= _allowed_bits(like)).select(F.col("x.doc_id").alias("doc_id"), "other", _differing_bits().alias("bits"))
+            by_bits = Window.partitionBy("doc_id").orderBy("bits", "other")
+            close = close.withColumn("place", F.row_number().over(by_bits)).filter(F.col("place") <= nearest)
         else:
-            everyone = placed.select("band", F.col("doc_id").alias("other"), F.col("part").alias("other_part"))
-            pairs = outside.select("band", "doc_id", "part").join(everyone, "band").filter("part != other_part").select("doc_id", "other")
-        pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        close = pairs.join(marks.alias("x"), F.col("a") == F.col("x.doc_id")).join(marks.alias("y"), F.col("b") == F.col("y.doc_id")).filter(_may_be_alike(like)).select("a", "b")
+            left = outside.select("band", "doc_id", "part").join(marks, "doc_id").alias("x")
+            right = placed.join(largest.select("band"), "band").join(marks, "doc_id").alias("y")
+            apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.part") != F.col("y.part"))
+            close = left.join(right, apart & (_differing_bits() <= _allowed_bits(like)))
+            close = close.select(F.col("x.doc_id").alias("doc_id"), F.col("y.doc_id").alias("other"))
+        pairs = close.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         left, right = (known.select(F.col("doc_id").alias(key), F.col("text").alias(f"text_{key}")) for key in ("a", "b"))
-        links = close.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(like), "a long, b long")
+        links = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(like), "a long, b long").checkpoint()
+        if links.isEmpty():
+            continue
         ends = (groups.select(F.col("doc_id").alias(key), F.col("part").alias(f"part_{key}")) for key in ("a", "b"))
         joined = components(links.join(next(ends), "a").join(next(ends), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct())
         groups = groups.join(joined, groups["part"] == joined["id"], "left").select("doc_id", F.coalesce("component", "part").alias("part")).checkpoint()
