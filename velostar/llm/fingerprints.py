@@ -62,12 +62,13 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
     ``keys`` identify a row.  Rows should be partitioned by a subset of them
     beforehand; then nothing is shuffled here.
     """
-    counted = texts.select(*keys, F.explode(_terms(F.col(text_column))).alias("term")).groupBy(*keys, "term").agg(F.count("*").alias("weight"))
+    counted = texts.select(*keys, F.explode(_terms(F.col(text_column))).alias("term")).groupBy(*keys, "term")
+    counted = counted.agg(F.log(F.count("*")).alias("log_weight"))
     drawn = counted.withColumn("slot", F.pmod("term", F.lit(DRAWS))).join(F.broadcast(draws(texts.sparkSession)), "slot")
 
     def pick(k: int) -> Column:
         step, shift = F.get("steps", F.lit(k)), F.get("shifts", F.lit(k))
-        level = F.floor(F.log(F.col("weight")) / step + shift)
+        level = F.floor(F.col("log_weight") / step + shift)
         rank = F.get("levels", F.lit(k)) - step * (level - shift + 1)
         # The rank in the upper half and the picked term and level in the lower one: the minimum brings both.
         order = F.greatest((rank + 64) * float(1 << 24), F.lit(0.0)).cast("long")
@@ -119,7 +120,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("cell", F.floor(F.col("doc_id") / CELL_IDS))
     starts = _cell_starts(docs.select("doc_id", "cell"))
     settings = docs.sparkSession.conf
-    partitions = max(int(settings.get("spark.sql.shuffle.partitions")), min(starts.count() // 2, MOST_PARTITIONS))
+    partitions = max(int(settings.get("spark.sql.shuffle.partitions")), min(starts.count(), MOST_PARTITIONS))
     own, guest = F.struct("cell", F.lit(False).alias("guest")), F.struct(F.col("before").alias("cell"), F.lit(True).alias("guest"))
     places = F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, guest))
     placed = docs.join(starts, "doc_id", "left").select("doc_id", "text", F.explode(places).alias("place"))

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -249,11 +249,15 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
 def replace_texts(docs: DataFrame, new: DataFrame) -> DataFrame:
     """``docs`` with the texts of ``new (doc_id, text)`` where it has one."""
-    new = new.select(F.col("doc_id").alias("_id"), F.col("text").alias("_text"))
-    joined = docs.join(new, docs["doc_id"] == new["_id"], "left")
-    text = F.when(F.col("_id").isNotNull(), F.col("_text")).otherwise(docs["text"])
-    changed = {"text": text, "n_chars": F.when(F.col("_id").isNotNull(), F.length("_text")).otherwise(docs["n_chars"])}
-    return joined.select(*[changed.get(c, docs[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
+    found = F.col("new.doc_id").isNotNull()
+    changed = {"text": F.col("new.text"), "n_chars": F.length("new.text")}
+    joined = docs.alias("old").join(new.alias("new"), F.col("old.doc_id") == F.col("new.doc_id"), "left")
+
+    def column(name: str) -> Column:
+        old = F.col(f"old.`{name}`")
+        return (F.when(found, changed[name]).otherwise(old) if name in changed else old).cast(docs.schema[name].dataType).alias(name)
+
+    return joined.select(*map(column, docs.columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
