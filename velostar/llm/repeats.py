@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -231,20 +232,28 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     A character of which a repeated string covers only some bytes goes as a whole.
     """
 
+    names = docs.columns
+    at = {name: names.index(name) for name in ("text", "n_chars") if name in names}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for data, gone in _each_text(batch, length):
+            columns, texts = batch.columns[2:-1], []
+            for data, gone in _each_text(batch.select([0, 1, batch.num_columns - 1]), length):
                 if gone.any():
                     starts = np.flatnonzero((data & 0xC0) != 0x80)
                     data = data[~np.repeat(np.logical_or.reduceat(gone, starts), np.diff(np.append(starts, len(data))))]
                 texts.append(data.tobytes().decode())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
-
-    runs = repeated_windows(docs, length)
-    marked = docs.join(runs, "doc_id", "left_semi").select(F.col("doc_id").cast("long"), "text").join(runs, "doc_id")
-    cut = marked.select("doc_id", "text", "runs").mapInArrow(run, "doc_id long, text string")
-    return replace_texts(docs, cut)
+            cut = batch.column(batch.num_columns - 1).is_valid()
+            for name, new in (("text", pa.array(texts, pa.string())), ("n_chars", pa.array(map(len, texts), pa.int64()))):
+                if name in at:
+                    old = columns[at[name]]
+                    columns[at[name]] = pc.if_else(cut, new.cast(old.type), old)
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    runs = repeated_windows(docs, length).alias("new")
+    joined = docs.alias("old").join(runs, F.col("old.doc_id") == F.col("new.doc_id"), "left")
+    own = [F.col(f"old.`{name}`").alias(f"c{i}") for i, name in enumerate(names)]
+    return joined.select(F.col("old.doc_id").alias("key"), F.col("old.text").alias("whole"), *own, F.col("new.runs").alias("runs")).mapInArrow(run, docs.schema)
 
 
 def replace_texts(docs: DataFrame, new: DataFrame) -> DataFrame:
