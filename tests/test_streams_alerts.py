@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from velostar.operators import forecast
-from velostar.plans import reports
+from velostar.plans import loads, reports
 from velostar.plans.inputs import Inputs
+from velostar.sources import landed
 from velostar.streaming import alerts
+from velostar.streaming import loads as stream_loads
 
 
 def _rows(df):
@@ -46,3 +48,19 @@ def test_forecast_reports_held_out_hours(spark, sf01):
     assert fc.where("forecast < 0").count() == 0
     # Not worse than persistence by more than a few percent on unseen hours.
     assert acc.mae <= acc.persistence_mae * 1.10
+
+
+def test_station_stream_keeps_late_files_of_a_part_folder(spark, sf001, tmp_path):
+    """A feed stored as a folder of parts, its older half landing second, loads like the batch."""
+    feed = landed.read(spark, sf001, "station_feed")
+    middle = feed.approxQuantile("seq", [0.5], 0.01)[0]
+    folder = str(tmp_path)
+    wh = loads.new_warehouse(spark)
+    loads.load_networks(spark, landed.read(spark, sf001, "network_catalog"), wh)
+    for half in (feed.where(feed.seq > middle), feed.where(feed.seq <= middle)):
+        half.write.mode("append").parquet(f"{folder}/station_feed.parquet")
+        stream_loads.stream_stations(spark, folder, wh)
+    keys = ["station_id", "timestamp_id"]
+    expected = loads.station_feed_load(spark, sf001).select(*keys)
+    found = wh.read("fact_stations_status").select(*keys)
+    assert found.count() == expected.count() and found.exceptAll(expected).count() == 0

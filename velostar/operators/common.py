@@ -5,23 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions with at most this many rows are broadcast; larger ones are
-# joined by shuffle.  The network dimension holds a few thousand rows.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``dim`` only after checking that it is small.
-
-    The check counts at most ``max_rows + 1`` rows of the dimension, so it
-    stays cheap however large the dimension is.  Beyond the bound the plain
-    DataFrame is returned and Spark plans a shuffle join.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
                    keep: list[str], latest: bool = True) -> DataFrame:
     """One row per ``keys``: the row with the greatest (or least) ``order`` tuple.

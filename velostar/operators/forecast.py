@@ -74,15 +74,15 @@ def free_bikes_forecast(asof: DataFrame, horizon_hours: int = 3, holdout_hours:
     held_out = assembled.where(~F.col("train"))
     if train.limit(1).count() == 0:
         # Too little history to fit: fall back to persistence.
-        scored = held_out.withColumn("prediction", F.col("free_now"))
+        scored = held_out.withColumn("prediction", F.col("free_now")).withColumn("method", F.lit("persistence"))
     else:
         model = LinearRegression(regParam=0.01, elasticNetParam=0.0).fit(train)
-        scored = model.transform(held_out)
+        scored = model.transform(held_out).withColumn("method", F.lit("regression"))
     return scored.select(
         "station_id", "network_id", F.col("hour_start").alias("origin_hour"), "target_hour",
         F.col("free_now").cast("int").alias("free_bikes_now"),
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"),
-        F.col("actual").cast("int").alias("actual"))
+        F.col("actual").cast("int").alias("actual"), "method")
 
 
 def forecast_accuracy(forecasts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.times import utc_date_text
-from .common import bounded_broadcast, latest_per_key
+from .common import latest_per_key
 from .stations import ARRIVAL, latest_reading_per_station
 
 FACT_COLUMNS = schemas.columns(schemas.FACT_STATIONS_STATUS)
@@ -25,7 +25,7 @@ DIM_STATION_COLUMNS = schemas.columns(schemas.DIM_BIKE_STATIONS)
 
 def known_networks(readings_df: DataFrame, dim_networks: DataFrame) -> DataFrame:
     """Readings whose network is in the network dimension (semi join on a checked-small side)."""
-    ids = bounded_broadcast(dim_networks.select("network_id").where(F.col("network_id").isNotNull()))
+    ids = dim_networks.select("network_id").where(F.col("network_id").isNotNull())
     return readings_df.join(ids, "network_id", "left_semi")
 
 

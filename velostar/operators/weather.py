@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions.payload import body_text, parsed_once, reject_reason
 from ..functions.times import local_to_instant, wall_clock
-from .common import bounded_broadcast, latest_per_key
+from .common import latest_per_key
 
 PAYLOAD_COLUMNS = ["city", "country", "weather_latitude", "weather_longitude", "localtime",
                    "last_updated", "temp_c", "wind_mph", "wind_degree", "wind_dir", "humidity",
@@ -117,7 +117,7 @@ def to_utc(weather_facts: DataFrame, network_weather: DataFrame) -> DataFrame:
     A row matches the networks whose weather place and country equal its
     city and country exactly; each distinct matching zone gives one row.
     """
-    zones = bounded_broadcast(
+    zones = (
         network_weather.where(F.col("tz_name").isNotNull())
         .select(F.col("weather_name").alias("city"), F.col("weather_country").alias("country"),
                 "tz_name").distinct())

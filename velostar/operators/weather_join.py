@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import local_to_instant
-from .common import bounded_broadcast
 from .series import fill_forward
 
 OBS_FIELDS = ["weather_at", "temp_c", "humidity", "weather_condition"]
@@ -23,7 +22,7 @@ OBS_FIELDS = ["weather_at", "temp_c", "humidity", "weather_condition"]
 
 def network_observations(weather_facts: DataFrame, network_weather: DataFrame) -> DataFrame:
     """Observations per network with their UTC instant, for networks with a known zone."""
-    links = bounded_broadcast(
+    links = (
         network_weather.where(F.col("tz_name").isNotNull())
         .select("network_id", F.col("weather_name").alias("city"),
                 F.col("weather_country").alias("country"), "tz_name"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import networks, quality, star, stations, weather
-from ..operators.common import bounded_broadcast, latest_per_key
+from ..operators.common import latest_per_key
 from ..session import work_dir
 from ..sources import handoff, jdbc, landed
 from ..warehouse import Warehouse
@@ -78,7 +78,7 @@ def load_station_batch(feed: DataFrame, dim_networks: DataFrame, wh: Warehouse)
     wh.append_new("station_message_rejects", stations.message_rejects(feed), ["seq"])
     flat = stations.readings(feed, distinct_messages=False).checkpoint()
     deduped = stations.dedup(stations.clean(flat)).checkpoint()
-    dims = bounded_broadcast(dim_networks)
+    dims = dim_networks
     wh.append_new("station_reading_rejects",
                   stations.reading_rejects(flat.dropDuplicates(["seq", "pos"]), deduped, dims),
                   ["seq", "pos"])

@@ -61,13 +61,12 @@ def read_stream(spark: SparkSession, folder: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed feed with its declared schema.
 
-    ``folder`` holds the feed's Parquet files; only the file(s) called
-    ``<name>.parquet`` or ``<name>-*.parquet`` are read, so a data
-    folder holding several tables can be streamed one table at a time.
-    New files dropped into the folder are picked up by later micro-batches.
+    A feed is ``<name>.parquet`` in ``folder``, one file or a folder of part
+    files, and any ``<name>-*.parquet`` beside it, so a data folder holding
+    several tables can be streamed one table at a time.  New files are picked
+    up by later micro-batches.
     """
-    reader = (spark.readStream.schema(STREAM_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}"))
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{.parquet,-*.parquet}}")

@@ -2,12 +2,9 @@
 
 Each micro-batch goes through the same batch functions as the batch loads
 (``plans.loads``): quarantine, time dimension, station dimension merge,
-then facts, appending only keys not yet stored.  Replayed copies of a
-message (same ``seq``) are dropped upstream with state bounded by a
-watermark on arrival time; anything older than that state is caught by the
-key check against the stored facts, so a restart that replays a batch adds
-no rows.  Lateness is judged on arrival time, never on reading time, so a
-fresh message carrying a days-old reading is loaded.
+then facts, appending only keys not yet stored.  That key check also settles
+replayed copies of a message, so the stream keeps no state of its own and no
+message is too late to be loaded, however old its arrival or its readings.
 """
 
 from __future__ import annotations
@@ -19,35 +16,24 @@ from ..sources import landed
 from ..warehouse import Warehouse
 from .runner import foreach_batch, run_available
 
-DEFAULT_DELAY = "1 hour"
-
-
-def _messages(spark: SparkSession, folder: str, name: str, delay: str) -> DataFrame:
-    stream = landed.read_stream(spark, folder, name)
-    return (stream.withWatermark("enqueued_at", delay)
-            .dropDuplicatesWithinWatermark(["seq"]))
-
-
-def stream_stations(spark: SparkSession, folder: str, wh: Warehouse,
-                    delay: str = DEFAULT_DELAY) -> Warehouse:
+def stream_stations(spark: SparkSession, folder: str, wh: Warehouse) -> Warehouse:
     """Run the station load over every message landed in ``folder`` so far."""
     dims = wh.read("dim_bike_networks")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         loads.load_station_batch(batch.select("seq", "enqueued_at", "body"), dims, wh)
 
-    writer = foreach_batch(_messages(spark, folder, "station_feed", delay), handle)
+    writer = foreach_batch(landed.read_stream(spark, folder, "station_feed"), handle)
     run_available(writer, wh.path("_checkpoints/station_feed"))
     return wh
 
 
-def stream_weather(spark: SparkSession, folder: str, wh: Warehouse,
-                   delay: str = DEFAULT_DELAY) -> Warehouse:
+def stream_weather(spark: SparkSession, folder: str, wh: Warehouse) -> Warehouse:
     """Run the weather load over every message landed in ``folder`` so far."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         loads.load_weather_batch(batch.select("seq", "enqueued_at", "body"), wh)
 
-    writer = foreach_batch(_messages(spark, folder, "weather_feed", delay), handle)
+    writer = foreach_batch(landed.read_stream(spark, folder, "weather_feed"), handle)
     run_available(writer, wh.path("_checkpoints/weather_feed"))
     return wh
 
