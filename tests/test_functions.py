@@ -2,10 +2,14 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from velostar import schemas
+from velostar.functions import times
 from velostar.functions.flags import flag
 from velostar.functions.geo import haversine_km, round_half_away
+from velostar.functions.payload import parsed_once, reject_reason
 from velostar.functions.times import epoch_seconds_to_timestamp, known_zone, local_to_instant, wall_clock
 from velostar.functions.urls import percent_encode
+from velostar.operators import star
 
 
 def test_flags_accept_both_spellings(spark):
@@ -66,3 +70,34 @@ def test_haversine(spark):
     got = [r[0] for r in df.select(haversine_km(*[F.col(c) for c in "abcd"])).collect()]
     assert abs(got[0] - 111.195) < 0.01
     assert got[1] == 0.0
+
+
+def test_utc_parts_do_not_follow_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        t = F.timestamp_seconds(F.lit(1772150460))        # 2026-02-27 00:01 UTC
+        row = spark.range(1).select(
+            times.utc_date_text(t).alias("date"), F.hour(times.utc_clock(t)).alias("hour"),
+            F.unix_seconds(times.utc_floor(t, 86_400)).alias("midnight"),
+            F.hour(times.instant_in_zone(t, F.lit("Asia/Kolkata"))).alias("elsewhere")).first()
+        times_row = star.time_parts(spark.range(1).select(t.alias("timestamp_id"))).drop("timestamp_id").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2026-02-27", 0, 1772150400, 5)
+    assert tuple(times_row) == ("2026-02-27", 2026, 2, 27, 0, 1, 0)
+
+
+def test_a_body_is_one_json_value(spark):
+    good = '{"network":{"id":"a","stations":[{"id":"x","free_bikes":"many","latitude":NaN}]}}'
+    bad = {"trailing": good + " trailing", "two": good + good, "listed": good + "," + good,
+           "brace": good + "}", "bracket": good + "] x", "empty": "", "null": None}
+    rows = [("good", good), ("spaced", f" {good}\n"), *bad.items()]
+    parsed = parsed_once(spark.createDataFrame(rows, "name string, body string"), ["name"], F.col("body"),
+                         schemas.SNAPSHOT_SCHEMA, "snap", "text")
+    usable = F.col("snap.network").isNotNull()
+    got = {r.name: (r.usable, r.reason) for r in parsed.select(
+        "name", F.coalesce(usable, F.lit(False)).alias("usable"),
+        reject_reason(F.col("text"), usable, "no_network").alias("reason")).collect()}
+    assert {n for n, (ok, _) in got.items() if ok} == {"good", "spaced"}
+    assert {got[n][1] for n in ("trailing", "two", "brace", "bracket")} == {"not_json"}

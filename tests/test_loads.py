@@ -1,11 +1,14 @@
 """Loads are idempotent and independent of how the feed is split into batches."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from velostar import schemas
 from velostar.plans import loads
 from velostar.plans.inputs import Inputs
 from velostar.session import work_dir
@@ -121,3 +124,31 @@ def test_reports_on_stored_tables_match_reports_on_feeds(spark, sf001):
     assert _key_rows(a, a.columns) == _key_rows(b, b.columns)
     assert _key_rows(stored.weather_facts, stored.weather_facts.columns) == \
         _key_rows(derived.weather_facts, derived.weather_facts.columns)
+
+
+def test_star_tables_do_not_depend_on_how_messages_are_batched(spark):
+    """One station has no update times; an empty id is first seen in a network nobody knows."""
+    def message(seq, network, *stations):
+        body = json.dumps({"network": {"id": network, "location": {"city": "C", "country": "GB"}, "stations": [
+            {"id": i, "name": i, "latitude": 1.0, "longitude": 2.0, "free_bikes": seq,
+             "extra": {"last_updated": t, "renting": renting}} for i, t, renting in stations]}})
+        return seq, dt.datetime(2026, 3, 1, 0, seq), bytearray(body, "utf-8")
+
+    # Messages made up for this test.
+    messages = [message(1, "unknown", ("", 1_772_000_000, True)),
+                message(2, "known", ("", 1_772_000_000, True), ("timeless", None, True)),
+                message(3, "known", ("timeless", None, False), ("s", 1_772_000_300, True)),
+                message(4, "known", ("s", 1_772_000_300, False), ("", 1_772_000_600, True))]
+    dims = spark.createDataFrame([("known",)], "network_id string")
+    tables = ["fact_stations_status", "dim_time", "dim_bike_stations", "staging_station_status"]
+
+    def load(*batches):
+        wh = loads.new_warehouse(spark)
+        for batch in batches:
+            loads.load_station_batch(spark.createDataFrame(batch, schemas.FEED_SCHEMA), dims, wh)
+        return {t: sorted(map(str, wh.read(t).collect())) for t in tables}
+
+    whole = load(messages)
+    assert len(whole["fact_stations_status"]) == 2
+    first, second, *others = ([m] for m in messages)
+    assert load(first, second, first, *others) == whole

@@ -3,6 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from velostar.plans import polls
 from velostar.sources import fetch, handoff, hub, jdbc
 
 
@@ -61,3 +62,13 @@ def test_jdbc_truncate_and_append_skip_existing(spark):
     assert refused == 1 and back == [("s1", 1), ("s2", None)]
     jdbc.replace_by_truncate(facts.where("n = 1"), target, "facts_t")
     assert jdbc.read(spark, target, "facts_t").count() == 1
+
+
+def test_polls_ask_the_given_transport(spark, sf001):
+    def answer(url):
+        return (200, "{}", None) if "q=" in url else (404, None, "HTTP 404")
+
+    weather = polls.weather_fetch_fanout(spark, sf001, answer)
+    assert [r.status for r in weather.select("status").distinct().collect()] == [200]
+    networks = polls.station_fetch_fanout(spark, sf001, answer)
+    assert [(r.status, r.error) for r in networks.select("status", "error").distinct().collect()] == [(404, "HTTP 404")]

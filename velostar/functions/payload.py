@@ -11,7 +11,7 @@ or valid JSON without the root object.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 
 def body_text(body: Column) -> Column:
@@ -19,10 +19,6 @@ def body_text(body: Column) -> Column:
     return body.cast("string")
 
 
-def parse(text: Column, schema: StructType) -> Column:
-    return F.from_json(text, schema)
-
-
 def parsed_once(df: DataFrame, keep: list[str], text: Column, schema: StructType,
                 parsed: str, text_name: str | None = None) -> DataFrame:
     """``keep`` columns plus the body parsed into ``parsed`` (and the text as ``text_name``).
@@ -33,11 +29,18 @@ def parsed_once(df: DataFrame, keep: list[str], text: Column, schema: StructType
     body once for the filter and again for the columns; it cannot push a
     filter on generator output below the generator, so each body is
     parsed exactly once.
+
+    ``from_json`` stops reading after the first value.  So the text is parsed
+    as the only element of a list with a field behind it: that field is reached
+    only if the whole text is one JSON value, and otherwise ``parsed`` is null.
     """
-    fields = [F.from_json(text, schema).alias(parsed)]
+    wrapped = StructType([StructField("body", ArrayType(schema)), StructField("end", IntegerType())])
+    fields = [F.from_json(F.concat(F.lit('{"body":['), text, F.lit('],"end":1}')), wrapped).alias("_whole")]
     if text_name:
         fields.append(text.alias(text_name))
-    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+    read = df.select(*keep, F.inline(F.array(F.struct(*fields))))
+    one_value = F.col("_whole.end").isNotNull() & (F.size("_whole.body") == 1)
+    return read.select(*keep, F.when(one_value, F.col("_whole.body")[0]).alias(parsed), *([text_name] if text_name else []))
 
 
 def reject_reason(text: Column, usable: Column, missing_root: str) -> Column:
@@ -46,6 +49,7 @@ def reject_reason(text: Column, usable: Column, missing_root: str) -> Column:
     ``try_parse_json`` is strict JSON, so ``NaN`` tokens are neutralised
     first: replacing them by ``0`` keeps strings strings and turns the
     non-numeric number into a valid one, leaving validity unchanged.
+    The text is parsed inside another document, so that anything after its value counts too.
     """
     return (F.when(usable, F.lit(None).cast("string"))
             .when(F.length(text) == 0, F.lit("empty"))
@@ -54,4 +58,4 @@ def reject_reason(text: Column, usable: Column, missing_root: str) -> Column:
 
 
 def _try_parse_json(text: Column) -> Column:
-    return F.try_parse_json(F.regexp_replace(text, "NaN", "0"))
+    return F.try_parse_json(F.concat(F.lit('{"body":['), F.regexp_replace(text, "NaN", "0"), F.lit('],"end":1}')))

@@ -55,16 +55,24 @@ def known_zone(zone: Column) -> Column:
 
 
 def instant_in_zone(instant: Column, zone: Column) -> Column:
-    """The wall-clock time (TIMESTAMP_NTZ) of a UTC instant in ``zone``; null for an unknown zone.
-
-    Assumes the session clock is UTC (``session.DEFAULT_CONF``).
-    """
+    """The wall-clock time (TIMESTAMP_NTZ) of an instant in ``zone``; null for an unknown zone."""
     return F.when(known_zone(zone),
-                  F.convert_timezone(F.lit("UTC"), zone, instant.cast("timestamp_ntz")))
+                  F.convert_timezone(F.lit("UTC"), zone, utc_clock(instant)))
+
+
+def utc_clock(instant: Column) -> Column:
+    """The UTC wall-clock time (TIMESTAMP_NTZ) of an instant, whatever zone the session uses."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def utc_floor(instant: Column, seconds: int) -> Column:
+    """The instant at which the UTC hour, day or other span of ``seconds`` around ``instant`` starts."""
+    micros = F.unix_micros(instant)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
 
 
-def utc_date_text(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy-MM-dd")
+def utc_date_text(instant: Column) -> Column:
+    return F.date_format(utc_clock(instant), "yyyy-MM-dd")
 
 
 def minutes_between(later: Column, earlier: Column) -> Column:

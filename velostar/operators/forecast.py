@@ -24,6 +24,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import utc_clock, utc_floor
+
 FEATURES = ["free_now", "profile", "temp", "temp_missing", "humidity", "humidity_missing",
             "hour_sin", "hour_cos"]
 
@@ -32,7 +34,7 @@ def hourly_series(asof: DataFrame) -> DataFrame:
     """Per station and UTC hour: the hour's last reading and the weather beside it."""
     last = F.max_by(F.struct("free_bikes", "temp_c", "humidity"), F.col("timestamp_id"))
     rows = asof.where(F.col("free_bikes").isNotNull())
-    hourly = rows.groupBy("station_id", F.date_trunc("hour", "timestamp_id").alias("hour_start")).agg(
+    hourly = rows.groupBy("station_id", utc_floor(F.col("timestamp_id"), 3600).alias("hour_start")).agg(
         F.max_by("network_id", F.col("timestamp_id")).alias("network_id"), last.alias("l"))
     return hourly.select("station_id", "network_id", "hour_start",
                          F.col("l.free_bikes").alias("free_now"),
@@ -56,7 +58,7 @@ def free_bikes_forecast(asof: DataFrame, horizon_hours: int = 3, holdout_hours:
     end = examples.select(F.max("target_hour")).scalar()
     cutoff = end - F.expr(f"INTERVAL {holdout_hours} HOURS")
     is_train = F.col("target_hour") <= cutoff
-    hour = F.hour("target_hour")
+    hour = F.hour(utc_clock(F.col("target_hour")))
     profile = (examples.where(is_train).groupBy("station_id", hour.alias("hod"))
                .agg(F.avg("actual").alias("profile")))
     feats = examples.withColumn("hod", hour).join(profile, ["station_id", "hod"], "left").select(

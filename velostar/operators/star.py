@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.times import utc_date_text
-from .common import latest_per_key
+from ..functions.times import utc_clock, utc_date_text
 from .stations import ARRIVAL, latest_reading_per_station
 
 FACT_COLUMNS = schemas.columns(schemas.FACT_STATIONS_STATUS)
@@ -41,11 +40,12 @@ def facts(deduped: DataFrame, dim_networks: DataFrame) -> DataFrame:
 def time_parts(times: DataFrame) -> DataFrame:
     """Calendar parts of each ``timestamp_id`` in UTC."""
     t = F.col("timestamp_id")
+    clock = utc_clock(t)
     return times.select(
         t, utc_date_text(t).alias("date"),
-        F.year(t).alias("year_"), F.month(t).alias("month_"), F.dayofmonth(t).alias("day_"),
-        F.hour(t).alias("hour_"), F.minute(t).alias("minute_"),
-        F.second(t).cast("int").alias("second_"))
+        F.year(clock).alias("year_"), F.month(clock).alias("month_"), F.dayofmonth(clock).alias("day_"),
+        F.hour(clock).alias("hour_"), F.minute(clock).alias("minute_"),
+        F.second(clock).cast("int").alias("second_"))
 
 
 def dim_time(fact_rows: DataFrame) -> DataFrame:
@@ -64,9 +64,3 @@ def dim_stations_with_order(deduped: DataFrame, dim_networks: DataFrame) -> Data
     """Latest reading per station, keeping the arrival columns needed to merge later batches."""
     rows = known_networks(deduped, dim_networks)
     return latest_reading_per_station(rows, DIM_STATION_COLUMNS + ARRIVAL)
-
-
-def staging_status(fact_rows: DataFrame) -> DataFrame:
-    """``staging_station_status``: each station's fact with the greatest time, without flags."""
-    cols = schemas.columns(schemas.STAGING_STATION_STATUS)
-    return latest_per_key(fact_rows, ["station_id"], ["timestamp_id"], cols)

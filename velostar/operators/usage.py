@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import minutes_between, utc_date_text
+from ..functions.times import minutes_between, utc_date_text, utc_floor
 from .series import changed, fill_backward, fill_forward, next_row, previous_row
 from .stations import STATE_COLUMNS
 from .weather import MEASURES
@@ -58,7 +58,7 @@ def station_empty_full_time(facts: DataFrame, max_hold_minutes: float = 60.0) ->
     gap = minutes_between(F.col("next.timestamp_id"), F.col("timestamp_id"))
     hold = F.least(F.coalesce(gap, F.lit(max_hold_minutes)), F.lit(max_hold_minutes))
     start = F.col("timestamp_id")
-    midnight = F.date_add(F.to_date(start), 1).cast("timestamp")
+    midnight = utc_floor(start, 86_400) + F.expr("INTERVAL 24 HOURS")
     first_part = F.least(hold, minutes_between(midnight, start))
     pieces = F.array(
         F.struct(utc_date_text(start).alias("date"), first_part.alias("minutes")),

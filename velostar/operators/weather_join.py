@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.times import local_to_instant
+from ..functions.times import local_to_instant, utc_floor
 from .series import fill_forward
 
 OBS_FIELDS = ["weather_at", "temp_c", "humidity", "weather_condition"]
@@ -81,7 +81,7 @@ def weather_correlation(asof: DataFrame) -> DataFrame:
 
 def availability_weather_hourly(asof: DataFrame) -> DataFrame:
     """Per network and UTC hour: readings, mean free bikes and the weather beside them."""
-    return asof.groupBy("network_id", F.date_trunc("hour", "timestamp_id").alias("hour_start")).agg(
+    return asof.groupBy("network_id", utc_floor(F.col("timestamp_id"), 3600).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("free_bikes").alias("avg_free_bikes"),
         F.count("temp_c").alias("weather_readings"),

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import networks, quality, star, stations, weather
+from ..operators import feed_health, networks, quality, star, stations, weather
 from ..operators.common import latest_per_key
 from ..session import work_dir
 from ..sources import handoff, jdbc, landed
 from ..warehouse import Warehouse
 from .inputs import Inputs
 
+REFUSED_KEY = ["station_id", "last_updated_tz"]
 DIM_STATION_STORED = schemas.columns(schemas.DIM_BIKE_STATIONS) + stations.ARRIVAL
 
 
@@ -53,18 +54,39 @@ def merge_station_dimension(wh: Warehouse, batch_latest: DataFrame) -> None:
     """Upsert the station dimension with the latest reading per station of a batch.
 
     A new station is inserted; a stored one is replaced only when the new
-    reading is later by (update time with null lowest, then arrival).  The
-    rule is order-independent, so merging the same batch twice changes nothing.
+    reading has a later update time (null lowest).  Of equal times the earlier
+    arrival stays, as in deduplication, so merging the same batch twice, or
+    the feed in other batches, gives the same table.
     """
     both = batch_latest.select(*DIM_STATION_STORED)
     stored = wh.exists("dim_bike_stations")
     if stored:
         both = wh.read_stored("dim_bike_stations").unionByName(both)
-    merged = latest_per_key(both, ["station_id"], ["last_updated_tz", *stations.ARRIVAL],
-                            DIM_STATION_STORED)
+    firsts = latest_per_key(both, ["station_id", "last_updated_tz"], stations.ARRIVAL,
+                            DIM_STATION_STORED, latest=False)
+    merged = latest_per_key(firsts, ["station_id"], ["last_updated_tz"], DIM_STATION_STORED)
     wh.replace("dim_bike_stations", merged, reads_self=stored)
 
 
+def without_refused(wh: Warehouse, deduped: DataFrame) -> DataFrame:
+    """Readings of a batch less those whose key an earlier batch refused for its unknown network.
+
+    Within one batch deduplication keeps the first reading of a key and only
+    then looks at its network; this gives the same rows across batches.
+    """
+    if not wh.exists("refused_readings"):
+        return deduped
+    old = wh.read("refused_readings")
+    same = [deduped[c].eqNullSafe(old[c]) for c in REFUSED_KEY]
+    return deduped.join(old, same, "left_anti")
+
+
+def remember_refused(wh: Warehouse, deduped: DataFrame, dim_networks: DataFrame) -> None:
+    """Store the keys of a batch's readings from unknown networks, once the batch is loaded."""
+    refused = deduped.join(dim_networks.select("network_id"), "network_id", "left_anti")
+    wh.append_new("refused_readings", refused.select(*REFUSED_KEY), REFUSED_KEY)
+
+
 def load_station_batch(feed: DataFrame, dim_networks: DataFrame, wh: Warehouse) -> None:
     """Load one batch of station messages.
 
@@ -77,7 +99,7 @@ def load_station_batch(feed: DataFrame, dim_networks: DataFrame, wh: Warehouse)
     feed = landed.spread(feed)
     wh.append_new("station_message_rejects", stations.message_rejects(feed), ["seq"])
     flat = stations.readings(feed, distinct_messages=False).checkpoint()
-    deduped = stations.dedup(stations.clean(flat)).checkpoint()
+    deduped = without_refused(wh, stations.dedup(stations.clean(flat))).checkpoint()
     dims = dim_networks
     wh.append_new("station_reading_rejects",
                   stations.reading_rejects(flat.dropDuplicates(["seq", "pos"]), deduped, dims),
@@ -87,6 +109,7 @@ def load_station_batch(feed: DataFrame, dim_networks: DataFrame, wh: Warehouse)
     merge_station_dimension(wh, star.dim_stations_with_order(deduped, dims))
     wh.append_new("fact_stations_status", new_facts, ["station_id", "timestamp_id"])
     merge_staging(wh, new_facts)
+    remember_refused(wh, deduped, dims)
 
 
 def merge_staging(wh: Warehouse, batch_facts: DataFrame) -> None:
@@ -151,6 +174,47 @@ def weather_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_weather(spark, data_dir).read("fact_weather")
 
 
+def _store(spark: SparkSession, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Write ``rows`` to their table in a new warehouse; returns what is stored."""
+    wh = new_warehouse(spark)
+    wh.append_new(name, rows, keys)
+    return wh.read(name)
+
+
+def station_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the station messages that hold no network snapshot; returns the stored rows."""
+    rows = stations.message_rejects(Inputs(spark, data_dir).station_feed)
+    return _store(spark, "station_message_rejects", rows, ["seq"])
+
+
+def station_reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the readings that cannot enter the star tables; returns the stored rows."""
+    i = Inputs(spark, data_dir)
+    rows = stations.reading_rejects(i.station_flat, i.station_dedup, i.dim_networks)
+    return _store(spark, "station_reading_rejects", rows, ["seq", "pos"])
+
+
+def weather_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the weather messages that hold no observation; returns the stored rows."""
+    rows = weather.message_rejects(Inputs(spark, data_dir).weather_feed)
+    return _store(spark, "weather_message_rejects", rows, ["seq"])
+
+
+def poll_response_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark each attempt as publishable or rejected, and store the rejected ones in their table."""
+    marked = feed_health.poll_response_filter(Inputs(spark, data_dir).poll_log)
+    _store(spark, "poll_rejects", marked.where(~F.col("published")), ["attempt_id"])
+    return marked
+
+
+def dim_bike_stations_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the station dimension as a whole; returns the stored table."""
+    i = Inputs(spark, data_dir)
+    wh = new_warehouse(spark)
+    wh.replace("dim_bike_stations", star.dim_stations_with_order(i.station_dedup, i.dim_networks))
+    return wh.read("dim_bike_stations")
+
+
 def staging_station_status_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_stations(spark, data_dir).read("staging_station_status")
 
@@ -193,8 +257,9 @@ def station_dim_merge(spark: SparkSession, data_dir: str, cutoff=None) -> DataFr
     wh = new_warehouse(spark)
     dims = load_networks(spark, landed.read(spark, data_dir, "network_catalog"), wh)
     for part in (feed.where(F.col("enqueued_at") < mid), feed.where(F.col("enqueued_at") >= mid)):
-        deduped = stations.deduplicated_readings(part)
+        deduped = without_refused(wh, stations.deduplicated_readings(part)).checkpoint()
         merge_station_dimension(wh, star.dim_stations_with_order(deduped, dims))
+        remember_refused(wh, deduped, dims)
     return wh.read("dim_bike_stations")
 
 
@@ -215,7 +280,7 @@ def export_star_tables(spark: SparkSession, data_dir: str, target) -> DataFrame:
 
 
 def star_tables_jdbc_export(spark: SparkSession, data_dir: str, target=None) -> DataFrame:
-    """Export the star tables over JDBC and read the fact table back.
+    """Export the star tables over JDBC, store the refused rows' keys and read the fact table back.
 
     Without a target, an in-process Derby database is used, which only
     this Spark application can see (local mode).
@@ -224,7 +289,7 @@ def star_tables_jdbc_export(spark: SparkSession, data_dir: str, target=None) ->
         name = work_dir(spark, "derby").rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
         target = jdbc.JdbcTarget(url=f"jdbc:derby:memory:{name};create=true",
                                  properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
-    export_star_tables(spark, data_dir, target)
+    _store(spark, "export_rejects", export_star_tables(spark, data_dir, target), ["table_name", "key_value"])
     back = jdbc.read(spark, target, "fact_stations_status")
     return back.select(*[F.col(f.name.upper() if f.name.upper() in back.columns else f.name)
                          .cast(f.dataType).alias(f.name) for f in schemas.FACT_STATIONS_STATUS.fields])

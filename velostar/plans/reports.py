@@ -39,9 +39,6 @@ def network_history(spark, data_dir) -> DataFrame:
 
 # --- stations ------------------------------------------------------------------------
 
-def station_message_rejects(spark, data_dir) -> DataFrame:
-    return stations.message_rejects(_i(spark, data_dir).station_feed)
-
 
 def station_readings_flatten(spark, data_dir) -> DataFrame:
     return _i(spark, data_dir).station_flat
@@ -55,19 +52,10 @@ def station_dedup(spark, data_dir) -> DataFrame:
     return _i(spark, data_dir).station_dedup
 
 
-def station_reading_rejects(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
-    return stations.reading_rejects(i.station_flat, i.station_dedup, i.dim_networks)
-
-
 def dim_time_build(spark, data_dir) -> DataFrame:
     return _i(spark, data_dir).dim_time
 
 
-def dim_bike_stations_build(spark, data_dir) -> DataFrame:
-    return _i(spark, data_dir).dim_stations
-
-
 def station_facts(spark, data_dir) -> DataFrame:
     """The rows ``station_feed_load`` writes, computed without writing."""
     return _i(spark, data_dir).station_facts
@@ -75,9 +63,6 @@ def station_facts(spark, data_dir) -> DataFrame:
 
 # --- weather -------------------------------------------------------------------------
 
-def weather_message_rejects(spark, data_dir) -> DataFrame:
-    return weather.message_rejects(_i(spark, data_dir).weather_feed)
-
 
 def weather_flatten(spark, data_dir) -> DataFrame:
     return _i(spark, data_dir).weather_flat
@@ -280,10 +265,6 @@ def poll_latency_quantiles_approx(spark, data_dir) -> DataFrame:
     return feed_health.poll_latency_quantiles_approx(_i(spark, data_dir).poll_log)
 
 
-def poll_response_filter(spark, data_dir) -> DataFrame:
-    return feed_health.poll_response_filter(_i(spark, data_dir).poll_log)
-
-
 def poll_request_urls(spark, data_dir, station_base: str = DEFAULT_STATION_BASE,
                       weather_base: str = DEFAULT_WEATHER_BASE) -> DataFrame:
     return feed_health.poll_request_urls(_i(spark, data_dir).poll_log, station_base, weather_base)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import schemas
+from .functions.times import utc_clock
 
 # Partition column added to date-partitioned tables, and how it is derived.
 PARTITIONS = {
@@ -56,6 +57,14 @@ QUARANTINE = {
         *[T.StructField(f.name, f.dataType) for f in schemas.FACT_WEATHER.fields
           if f.name in schemas.KEYS["fact_weather"]],
         T.StructField("reason", T.StringType())]),
+    # Keys whose first reading came from an unknown network; later readings of them are repeats.
+    "refused_readings": T.StructType([
+        T.StructField("station_id", T.StringType()), T.StructField("last_updated_tz", T.TimestampType())]),
+    "poll_rejects": T.StructType([
+        T.StructField("attempt_id", T.LongType()), T.StructField("feed", T.StringType()),
+        T.StructField("request_key", T.StringType()), T.StructField("reason", T.StringType())]),
+    "export_rejects": T.StructType([
+        T.StructField("table_name", T.StringType()), T.StructField("key_value", T.StringType())]),
 }
 
 
@@ -123,7 +132,9 @@ class Warehouse:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self._stored_columns(name)]
         if name in PARTITIONS:
             part, source = PARTITIONS[name]
-            return df.select(*cols, F.to_date(F.col(source)).alias(part))
+            local = isinstance(self.schemas[name][source].dataType, T.TimestampNTZType)
+            clock = F.col(source) if local else utc_clock(F.col(source))
+            return df.select(*cols, F.to_date(clock).alias(part))
         return df.select(*cols)
 
     def _write(self, name: str, df: DataFrame, mode: str) -> None:
