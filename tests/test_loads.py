@@ -150,5 +150,5 @@ def test_star_tables_do_not_depend_on_how_messages_are_batched(spark):
 
     whole = load(messages)
     assert len(whole["fact_stations_status"]) == 2
-    first, second, *others = ([m] for m in messages)
-    assert load(first, second, first, *others) == whole
+    assert load(*[[m] for m in messages]) == whole
+    assert load(messages[:2], messages[:2], messages[2:]) == whole
