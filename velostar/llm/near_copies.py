@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.landed import table_path
-from .components import components
+from .components import components, merged
 from .text_arrays import mix, shingle_hashes, span_hashes, text_blocks, words
 
 BANDS, ROWS = 32, 5
@@ -147,20 +147,22 @@ def group(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     shared = keys.groupBy("band").agg(F.count("*").alias("docs")).filter("docs > 1").select("band")
     bands = keys.join(shared, "band").checkpoint()
 
-    ids = bands.select("doc_id").distinct()
+    rows = bands.count()
+    bands = merged(bands, rows)
+    ids = merged(bands.select("doc_id").distinct(), rows).checkpoint()
     known = texts.join(ids, "doc_id").checkpoint()
-    marks = sketches.join(ids, "doc_id").select("doc_id", "size", "sketch").checkpoint()
+    marks = merged(sketches.join(ids, "doc_id").select("doc_id", "size", "sketch"), rows).checkpoint()
     groups = ids.withColumn("part", F.col("doc_id"))
 
     for nearest in ROUNDS:
-        placed = bands.join(groups, "doc_id")
+        placed = merged(bands.join(groups, "doc_id"), rows)
         some = [F.min_by("doc_id", F.xxhash64("doc_id", "band", F.lit(i))) for i in range(LEADERS)]
-        parts = placed.groupBy("band", "part").agg(F.count("*").alias("docs"), F.array_distinct(F.array(*some)).alias("leaders"))
+        parts = merged(placed.groupBy("band", "part").agg(F.count("*").alias("docs"), F.array_distinct(F.array(*some)).alias("leaders")), rows)
         largest = parts.groupBy("band").agg(F.max(F.struct("docs", F.xxhash64("band", "part"), "part", "leaders")).alias("top"), F.count("*").alias("parts")).filter("parts > 1")
-        outside = placed.join(largest, "band").filter("part != top.part")
+        outside = merged(placed.join(largest, "band").filter("part != top.part"), rows)
         if nearest:
-            met = outside.select(F.col("doc_id").alias("one"), F.explode("top.leaders").alias("other")).distinct()
-            close = met.join(marks.alias("x"), F.col("one") == F.col("x.doc_id")).join(marks.alias("y"), F.col("other") == F.col("y.doc_id"))
+            met = outside.select(F.col("doc_id").alias("one"), F.explode("top.leaders").alias("other")).distinct().transform(merged, rows)
+            close = merged(met.join(marks.alias("x"), F.col("one") == F.col("x.doc_id")), rows).join(marks.alias("y"), F.col("other") == F.col("y.doc_id"))
             close = close.filter(_differing_bits() <= _allowed_bits(like)).select(F.col("x.doc_id").alias("doc_id"), "other", _differing_bits().alias("bits"))
             by_bits = Window.partitionBy("doc_id").orderBy("bits", "other")
             close = close.withColumn("place", F.row_number().over(by_bits)).filter(F.col("place") <= nearest)
@@ -170,14 +172,15 @@ def group(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
             apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.part") != F.col("y.part"))
             close = left.join(right, apart & (_differing_bits() <= _allowed_bits(like)))
             close = close.select(F.col("x.doc_id").alias("doc_id"), F.col("y.doc_id").alias("other"))
-        pairs = close.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+        pairs = close.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
+        pairs = merged(merged(pairs, rows).distinct(), rows)
         left, right = (known.select(F.col("doc_id").alias(key), F.col("text").alias(f"text_{key}")) for key in ("a", "b"))
         links = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(like), "a long, b long").checkpoint()
         if links.isEmpty():
             continue
         ends = (groups.select(F.col("doc_id").alias(key), F.col("part").alias(f"part_{key}")) for key in ("a", "b"))
         joined = components(links.join(next(ends), "a").join(next(ends), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct())
-        groups = groups.join(joined, groups["part"] == joined["id"], "left").select("doc_id", F.coalesce("component", "part").alias("part")).checkpoint()
+        groups = groups.join(joined, groups["part"] == joined["id"], "left").select("doc_id", F.coalesce("component", "part").alias("part")).transform(merged, rows).checkpoint()
 
     whole = sets.join(groups, sets["first"] == groups["doc_id"], "left").select(*digest, F.coalesce("part", "first").alias("component"))
     return sketches.select("doc_id", *digest).join(whole, digest, "left").select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
