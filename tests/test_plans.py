@@ -5,6 +5,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
+from velostar.operators.weather_join import station_weather_asof
 from velostar.plans import loads, reports
 from velostar.plans.inputs import Inputs
 
@@ -48,3 +49,13 @@ def test_duplicate_check_prunes_fact_partitions(spark, sf001):
     batch_dates = inputs.station_facts.select(F.to_date("timestamp_id").alias("reading_date")).distinct()
     pruned = stored.join(batch_dates, "reading_date", "left_semi")
     assert "dynamicpruning" in _plan(pruned)
+
+
+def test_weather_join_moves_readings_at_most_once(spark, sf001):
+    wh = loads.load_weather(spark, sf001, loads.load_stations(spark, sf001))
+    inputs = Inputs(spark, sf001, wh)
+    joined = station_weather_asof(inputs.station_facts, inputs.weather_facts, inputs.network_weather)
+    lines = joined._jdf.queryExecution().executedPlan().toString().splitlines()
+    above_readings = lines[:next(i for i, line in enumerate(lines) if "FileScan" in line and "free_bikes" in line)]
+    assert not any("Window" in line for line in above_readings)
+    assert sum("Exchange" in line for line in above_readings) <= 1

@@ -2,20 +2,19 @@
 
 ``station_weather_asof`` is an as-of join: each reading takes the latest
 observation of its network's city at or before the reading time, if it is
-at most ``max_age_minutes`` old.  Spark has no as-of join operator, so
-readings and observations are unioned per network and a forward fill over
-time carries the last observation onto each reading (``series.fill_forward``,
-bucketed by day so a large network is spread over many tasks).  No pairs of
-readings and observations are ever formed.
+at most ``max_age_minutes`` old.  Every observation holds from its own time
+until the next one or until it is too old.  These spans are split by hour, so
+that readings find theirs by network and hour, with at most one that fits.
+The readings move at most once, and not through a window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import local_to_instant, utc_floor
-from .series import fill_forward
+from .series import next_row
 
 OBS_FIELDS = ["weather_at", "temp_c", "humidity", "weather_condition"]
 
@@ -33,30 +32,41 @@ def network_observations(weather_facts: DataFrame, network_weather: DataFrame) -
     ).where(F.col("weather_at").isNotNull())
 
 
+def _hour(instant: Column) -> Column:
+    return F.floor(F.unix_seconds(instant) / 3600)
+
+
+def weather_spans(obs: DataFrame, max_age_minutes: int) -> DataFrame:
+    """Each observation once for every hour in which it is the latest of its network and not too old.
+
+    Of observations at one instant the smallest (latitude, longitude) counts.
+    """
+    lat, lon = F.col("weather_latitude"), F.col("weather_longitude")
+    first = F.min_by(F.struct(*OBS_FIELDS), F.struct(lat.isNull(), lat, lon.isNull(), lon))
+    obs = obs.groupBy("network_id", "weather_at").agg(first.alias("obs"))
+    obs = next_row(obs, ["network_id"], ["weather_at"], ["weather_at"])
+    until = F.least(F.col("next.weather_at") - F.expr("INTERVAL 0.000001 SECOND"),
+                    F.col("weather_at") + F.expr(f"INTERVAL {max_age_minutes} MINUTES"))
+    hours = F.sequence(_hour(F.col("weather_at")), _hour(F.col("until")))
+    return obs.withColumn("until", until).select(
+        F.col("network_id").alias("span_network"), F.explode(hours).alias("span_hour"), "until", "obs.*")
+
+
+def with_city_weather(facts: DataFrame, weather_facts: DataFrame, network_weather: DataFrame,
+                      max_age_minutes: int = 180) -> DataFrame:
+    """All columns of the facts, and the latest weather of their city (null when too old)."""
+    spans = weather_spans(network_observations(weather_facts, network_weather), max_age_minutes)
+    t = F.col("timestamp_id")
+    fits = ((F.col("network_id") == F.col("span_network")) & (_hour(t) == F.col("span_hour"))
+            & (t >= F.col("weather_at")) & (t <= F.col("until")))
+    return facts.join(spans, fits, "left").select(*facts.columns, *OBS_FIELDS)
+
+
 def station_weather_asof(facts: DataFrame, weather_facts: DataFrame, network_weather: DataFrame,
                          max_age_minutes: int = 180) -> DataFrame:
     """Each fact with the latest weather of its city at or before its time (null when too old)."""
-    obs = network_observations(weather_facts, network_weather)
-    # Observations sort before readings at the same instant; among observations
-    # at one instant the smallest (latitude, longitude) comes last and wins.
-    obs_rows = obs.select(
-        "network_id", F.col("weather_at").alias("t"), F.lit(0).alias("kind"),
-        (-F.col("weather_latitude")).alias("o1"), (-F.col("weather_longitude")).alias("o2"),
-        F.struct(*OBS_FIELDS).alias("obs"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          [("station_id", "string"), ("timestamp_id", "timestamp"), ("free_bikes", "int")]])
-    fact_rows = facts.select(
-        "network_id", F.col("timestamp_id").alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast("double").alias("o1"), F.lit(None).cast("double").alias("o2"),
-        F.lit(None).cast(obs_rows.schema["obs"].dataType).alias("obs"),
-        "station_id", "timestamp_id", "free_bikes")
-    both = obs_rows.unionByName(fact_rows)
-    filled = fill_forward(both, ["network_id"], ["t", "kind", "o1", "o2"], "obs", "w")
-    fresh = F.col("w.weather_at") >= F.col("timestamp_id") - F.expr(f"INTERVAL {max_age_minutes} MINUTES")
-    readings = filled.where(F.col("kind") == 1)
-    return readings.select(
-        "station_id", "timestamp_id", "network_id", "free_bikes",
-        *[F.when(fresh, F.col(f"w.{c}")).alias(c) for c in OBS_FIELDS])
+    facts = facts.select("station_id", "timestamp_id", "network_id", "free_bikes")
+    return with_city_weather(facts, weather_facts, network_weather, max_age_minutes)
 
 
 def weather_correlation(asof: DataFrame) -> DataFrame:

@@ -14,12 +14,15 @@ ends with the same tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import feed_health, networks, quality, star, stations, weather
 from ..operators.common import latest_per_key
+from ..operators.weather_join import with_city_weather
 from ..session import work_dir
 from ..sources import handoff, jdbc, landed
 from ..warehouse import Warehouse
@@ -59,13 +62,12 @@ def merge_station_dimension(wh: Warehouse, batch_latest: DataFrame) -> None:
     the feed in other batches, gives the same table.
     """
     both = batch_latest.select(*DIM_STATION_STORED)
-    stored = wh.exists("dim_bike_stations")
-    if stored:
+    if wh.exists("dim_bike_stations"):
         both = wh.read_stored("dim_bike_stations").unionByName(both)
     firsts = latest_per_key(both, ["station_id", "last_updated_tz"], stations.ARRIVAL,
                             DIM_STATION_STORED, latest=False)
     merged = latest_per_key(firsts, ["station_id"], ["last_updated_tz"], DIM_STATION_STORED)
-    wh.replace("dim_bike_stations", merged, reads_self=stored)
+    wh.replace("dim_bike_stations", merged)
 
 
 def without_refused(wh: Warehouse, deduped: DataFrame) -> DataFrame:
@@ -122,11 +124,10 @@ def merge_staging(wh: Warehouse, batch_facts: DataFrame) -> None:
     """
     cols = schemas.columns(schemas.STAGING_STATION_STATUS)
     both = batch_facts.select(*cols).withColumn("_stored", F.lit(0))
-    stored = wh.exists("staging_station_status")
-    if stored:
+    if wh.exists("staging_station_status"):
         both = wh.read("staging_station_status").withColumn("_stored", F.lit(1)).unionByName(both)
     merged = latest_per_key(both, ["station_id"], ["timestamp_id", "_stored"], cols)
-    wh.replace("staging_station_status", merged, reads_self=stored)
+    wh.replace("staging_station_status", merged)
 
 
 def load_stations(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> Warehouse:
@@ -241,6 +242,46 @@ def check_fk_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_fk_time(wh.read("fact_stations_status"), wh.read("dim_time"))
 
 
+def star_schema_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the star tables that are missing beside the network dimension; returns all their columns."""
+    wh = new_warehouse(spark)
+    load_networks(spark, landed.read(spark, data_dir, "network_catalog"), wh)
+    wh.create_star()
+    return describe_star(wh)
+
+
+def describe_star(wh: Warehouse) -> DataFrame:
+    """``table_name, column_name, data_type, table_rows`` for each column of the stored star tables."""
+    tables = []
+    for name in schemas.STAR_TABLES:
+        stored = wh.read(name)
+        described = F.array(*[F.struct(F.lit(f.name).alias("column_name"),
+                                       F.lit(f.dataType.simpleString().upper()).alias("data_type")) for f in stored.schema])
+        tables.append(stored.agg(F.count(F.lit(1)).alias("table_rows")).select(
+            F.lit(name).alias("table_name"), F.explode(described).alias("c"), "table_rows")
+            .select("table_name", "c.*", "table_rows"))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def star_bi_extract(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Join the stored star tables into one flat table for BI tools; returns it as stored.
+
+    Without a loaded warehouse the feeds are loaded first.
+    """
+    wh = wh or load_weather(spark, data_dir, load_stations(spark, data_dir))
+    i = Inputs(spark, data_dir, wh)
+    facts = i.station_facts.select("station_id", "network_id", "timestamp_id", "free_bikes", "empty_slots", "ebikes", "slots")
+    flat = (with_city_weather(facts, i.weather_facts, i.network_weather)
+            .join(i.dim_networks.select("network_id", "network_name", "country", "city"), "network_id", "left")
+            .join(i.dim_stations.select("station_id", "station_name", "latitude", "longitude"), "station_id", "left")
+            .join(i.dim_time.select("timestamp_id", "date", "hour_"), "timestamp_id", "left"))
+    extract = flat.select(*facts.columns, "network_name", "country", "city", "station_name", "latitude", "longitude",
+                          "date", "hour_", "temp_c", "humidity", "weather_condition")
+    wh.declare("star_bi_extract", extract.schema)
+    wh.replace("star_bi_extract", extract)
+    return wh.read("star_bi_extract")
+
+
 def station_dim_merge(spark: SparkSession, data_dir: str, cutoff=None) -> DataFrame:
     """Build the station dimension from messages before ``cutoff``, then merge the rest in.
 
@@ -279,17 +320,71 @@ def export_star_tables(spark: SparkSession, data_dir: str, target) -> DataFrame:
                              F.col("station_id").alias("key_value")))
 
 
+def local_database(spark: SparkSession) -> jdbc.JdbcTarget:
+    """A new in-process Derby database."""
+    name = work_dir(spark, "derby").rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    return jdbc.JdbcTarget(url=f"jdbc:derby:memory:{name};create=true",
+                           properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+
+
 def star_tables_jdbc_export(spark: SparkSession, data_dir: str, target=None) -> DataFrame:
     """Export the star tables over JDBC, store the refused rows' keys and read the fact table back.
 
     Without a target, an in-process Derby database is used, which only
     this Spark application can see (local mode).
     """
-    if target is None:
-        name = work_dir(spark, "derby").rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-        target = jdbc.JdbcTarget(url=f"jdbc:derby:memory:{name};create=true",
-                                 properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    target = target or local_database(spark)
     _store(spark, "export_rejects", export_star_tables(spark, data_dir, target), ["table_name", "key_value"])
     back = jdbc.read(spark, target, "fact_stations_status")
     return back.select(*[F.col(f.name.upper() if f.name.upper() in back.columns else f.name)
                          .cast(f.dataType).alias(f.name) for f in schemas.FACT_STATIONS_STATUS.fields])
+
+
+def export_star_schema(wh: Warehouse, target: jdbc.JdbcTarget) -> DataFrame:
+    """Export all star tables, dimensions first; returns ``table_name, key_value`` of the refused rows.
+
+    Rows with too long a text are refused, and so are all rows of a refused network.
+    Facts are appended by key, the other tables replaced, so exporting again changes nothing.
+    """
+    networks_ = wh.read("dim_bike_networks")
+    lost = networks_.where(jdbc.too_long(networks_)).select("network_id")
+    refused = []
+    for name in ("dim_bike_networks", "dim_time", "dim_bike_stations", "staging_station_status",
+                 "fact_stations_status", "fact_weather"):
+        rows, keys = wh.read(name), schemas.KEYS[name]
+        out = []
+        if "network_id" in rows.columns and name != "dim_bike_networks":
+            out.append(rows.join(lost, "network_id", "left_semi").select(*keys))
+            rows = rows.join(lost, "network_id", "left_anti").select(*rows.columns)
+        if name.startswith("fact_"):
+            out.append(jdbc.append_new_keys(rows, target, name, keys).select(*keys))
+        else:
+            out.append(jdbc.replace_by_truncate(rows, target, name).select(*keys))
+        refused += [o.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*keys)).alias("key_value")) for o in out]
+    return reduce(DataFrame.unionByName, refused)
+
+
+def profile_database(spark: SparkSession, target: jdbc.JdbcTarget, refused: DataFrame) -> DataFrame:
+    """Rows, nulls and distinct values of every exported column as the database holds them."""
+    profiles = []
+    for name, schema in schemas.STAR_TABLES.items():
+        back = jdbc.read(spark, target, name)
+        counts = [F.struct(F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("rows"),
+                           F.count_if(F.col(f.name).isNull()).alias("nulls"),
+                           F.count_distinct(F.col(f.name)).alias("distinct_values")) for f in schema]
+        profiles.append(back.agg(F.array(*counts).alias("c")).select(F.lit(name).alias("table_name"), F.inline("c")))
+    per_table = refused.groupBy("table_name").agg(F.count(F.lit(1)).alias("refused_rows"))
+    return reduce(DataFrame.unionByName, profiles).join(per_table, "table_name", "left").fillna(0, ["refused_rows"])
+
+
+def star_schema_jdbc_export(spark: SparkSession, data_dir: str, target: jdbc.JdbcTarget | None = None,
+                            wh: Warehouse | None = None) -> DataFrame:
+    """Export all six star tables over JDBC and profile what the database then holds.
+
+    Without a target, an in-process Derby database is used, which only
+    this Spark application can see (local mode).
+    """
+    target = target or local_database(spark)
+    wh = wh or load_weather(spark, data_dir, load_stations(spark, data_dir))
+    wh.replace("export_rejects", export_star_schema(wh, target))
+    return profile_database(spark, target, wh.read("export_rejects"))

@@ -2,7 +2,8 @@
 
 They compose the operators over the shared intermediates of ``Inputs``;
 none of them writes tables.  Parameters with defaults (``k``, ``as_of``,
-URL bases) can be passed by keyword.
+URL bases) can be passed by keyword.  Reports over the star tables read those of
+``warehouse`` if one is given, instead of parsing the feeds again.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (analytics, feed_health, forecast, networks, nearest, quality, stations, usage,
+from ..operators import (analytics, capacity, demand, feed_health, forecast, networks, nearest, quality, stations, usage,
                          weather, weather_join)
+from ..session import checkpoint_root
+from ..warehouse import Warehouse
 from .inputs import Inputs
 
 # Placeholder API bases for rebuilding request URLs; callers pass their own.
@@ -19,8 +22,8 @@ DEFAULT_STATION_BASE = "https://bikes.example.net/v2/networks"
 DEFAULT_WEATHER_BASE = "https://weather.example.net/v1/current.json?aqi=no"
 
 
-def _i(spark: SparkSession, data_dir: str) -> Inputs:
-    return Inputs(spark, data_dir)
+def _i(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> Inputs:
+    return Inputs(spark, data_dir, warehouse)
 
 
 # --- catalogue --------------------------------------------------------------------
@@ -52,13 +55,13 @@ def station_dedup(spark, data_dir) -> DataFrame:
     return _i(spark, data_dir).station_dedup
 
 
-def dim_time_build(spark, data_dir) -> DataFrame:
-    return _i(spark, data_dir).dim_time
+def dim_time_build(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return _i(spark, data_dir, warehouse).dim_time
 
 
-def station_facts(spark, data_dir) -> DataFrame:
+def station_facts(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
     """The rows ``station_feed_load`` writes, computed without writing."""
-    return _i(spark, data_dir).station_facts
+    return _i(spark, data_dir, warehouse).station_facts
 
 
 # --- weather -------------------------------------------------------------------------
@@ -72,8 +75,8 @@ def weather_dedup(spark, data_dir) -> DataFrame:
     return weather.dedup(_i(spark, data_dir).weather_flat)
 
 
-def weather_times_utc(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
+def weather_times_utc(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
     return weather.to_utc(i.weather_facts, i.network_weather)
 
 
@@ -83,45 +86,45 @@ def station_summary(spark, data_dir) -> DataFrame:
     return analytics.station_summary(_i(spark, data_dir).station_dedup)
 
 
-def top_name_prefix(spark, data_dir, k: int = 5) -> DataFrame:
-    return analytics.top_name_prefix(_i(spark, data_dir).dim_stations, k)
+def top_name_prefix(spark, data_dir, k: int = 5, warehouse: Warehouse | None = None) -> DataFrame:
+    return analytics.top_name_prefix(_i(spark, data_dir, warehouse).dim_stations, k)
 
 
-def availability_by_network(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
+def availability_by_network(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
     return analytics.availability_by_network(i.station_facts, i.dim_networks)
 
 
-def availability_trend(spark, data_dir) -> DataFrame:
-    return analytics.availability_trend(_i(spark, data_dir).station_facts)
+def availability_trend(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return analytics.availability_trend(_i(spark, data_dir, warehouse).station_facts)
 
 
-def availability_rollup(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
+def availability_rollup(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
     return analytics.availability_rollup(i.station_facts, i.dim_networks)
 
 
-def availability_heatmap(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
+def availability_heatmap(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
     return analytics.availability_heatmap(i.station_facts, i.network_weather)
 
 
-def ebike_share_by_network(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
+def ebike_share_by_network(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
     return analytics.ebike_share_by_network(i.station_facts, i.dim_stations)
 
 
-def network_rebalancing_snapshot(spark, data_dir) -> DataFrame:
-    return analytics.network_rebalancing_snapshot(_i(spark, data_dir).station_facts)
+def network_rebalancing_snapshot(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return analytics.network_rebalancing_snapshot(_i(spark, data_dir, warehouse).station_facts)
 
 
-def network_daily_report(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
+def network_daily_report(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
     return analytics.network_daily_report(i.station_facts, i.dim_networks)
 
 
-def rounded_coordinates(spark, data_dir) -> DataFrame:
-    return analytics.rounded_coordinates(_i(spark, data_dir).dim_stations)
+def rounded_coordinates(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return analytics.rounded_coordinates(_i(spark, data_dir, warehouse).dim_stations)
 
 
 def station_freshness(spark, data_dir, as_of=None) -> DataFrame:
@@ -144,80 +147,90 @@ def distinct_stations_approx(spark, data_dir) -> DataFrame:
     return analytics.distinct_stations_approx(_i(spark, data_dir).station_clean)
 
 
-def free_bikes_quantiles_approx(spark, data_dir) -> DataFrame:
-    return analytics.free_bikes_quantiles_approx(_i(spark, data_dir).station_facts)
+def free_bikes_quantiles_approx(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return analytics.free_bikes_quantiles_approx(_i(spark, data_dir, warehouse).station_facts)
 
 
-def station_nearest_weather_point(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
+def station_nearest_weather_point(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
     return nearest.station_nearest_weather_point(i.dim_stations, i.weather_facts)
 
 
+def network_capacity_history(spark, data_dir) -> DataFrame:
+    return capacity.network_capacity_history(_i(spark, data_dir).table("station_dim_history"))
+
+
+def station_demand_groups(spark, data_dir, k: int = 5, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
+    checkpoint_root(spark)
+    return demand.station_demand_groups(i.station_facts, i.network_weather, k)
+
+
 # --- station series ----------------------------------------------------------------------
 
-def station_turnover_daily(spark, data_dir) -> DataFrame:
-    return usage.station_turnover_daily(_i(spark, data_dir).station_facts)
+def station_turnover_daily(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return usage.station_turnover_daily(_i(spark, data_dir, warehouse).station_facts)
 
 
-def top_busiest_stations(spark, data_dir, k: int = 10) -> DataFrame:
-    return usage.top_busiest_stations(usage.station_turnover_daily(_i(spark, data_dir).station_facts), k)
+def top_busiest_stations(spark, data_dir, k: int = 10, warehouse: Warehouse | None = None) -> DataFrame:
+    return usage.top_busiest_stations(usage.station_turnover_daily(_i(spark, data_dir, warehouse).station_facts), k)
 
 
-def station_change_detection(spark, data_dir) -> DataFrame:
-    return usage.station_change_detection(_i(spark, data_dir).station_facts)
+def station_change_detection(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return usage.station_change_detection(_i(spark, data_dir, warehouse).station_facts)
 
 
-def weather_change_detection(spark, data_dir) -> DataFrame:
-    return usage.weather_change_detection(_i(spark, data_dir).weather_facts)
+def weather_change_detection(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return usage.weather_change_detection(_i(spark, data_dir, warehouse).weather_facts)
 
 
-def station_empty_full_time(spark, data_dir) -> DataFrame:
-    return usage.station_empty_full_time(_i(spark, data_dir).station_facts)
+def station_empty_full_time(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return usage.station_empty_full_time(_i(spark, data_dir, warehouse).station_facts)
 
 
-def station_outage_sessions(spark, data_dir) -> DataFrame:
-    return usage.station_outage_sessions(_i(spark, data_dir).station_facts)
+def station_outage_sessions(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return usage.station_outage_sessions(_i(spark, data_dir, warehouse).station_facts)
 
 
 # --- weather beside readings -----------------------------------------------------------------
 
-def station_weather_asof(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
+def station_weather_asof(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
     return weather_join.station_weather_asof(i.station_facts, i.weather_facts, i.network_weather)
 
 
-def weather_correlation(spark, data_dir) -> DataFrame:
-    return weather_join.weather_correlation(station_weather_asof(spark, data_dir))
+def weather_correlation(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return weather_join.weather_correlation(station_weather_asof(spark, data_dir, warehouse))
 
 
-def availability_weather_hourly(spark, data_dir) -> DataFrame:
-    return weather_join.availability_weather_hourly(station_weather_asof(spark, data_dir))
+def availability_weather_hourly(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return weather_join.availability_weather_hourly(station_weather_asof(spark, data_dir, warehouse))
 
 
-def free_bikes_forecast(spark, data_dir, horizon_hours: int = 3, holdout_hours: int = 48) -> DataFrame:
-    return forecast.free_bikes_forecast(station_weather_asof(spark, data_dir), horizon_hours, holdout_hours)
+def free_bikes_forecast(spark, data_dir, horizon_hours: int = 3, holdout_hours: int = 48, warehouse: Warehouse | None = None) -> DataFrame:
+    return forecast.free_bikes_forecast(station_weather_asof(spark, data_dir, warehouse), horizon_hours, holdout_hours)
 
 
-def weather_coverage_by_network(spark, data_dir) -> DataFrame:
-    return weather_join.weather_coverage_by_network(station_weather_asof(spark, data_dir))
+def weather_coverage_by_network(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return weather_join.weather_coverage_by_network(station_weather_asof(spark, data_dir, warehouse))
 
 
-def rain_effect(spark, data_dir) -> DataFrame:
-    return weather_join.rain_effect(station_weather_asof(spark, data_dir))
+def rain_effect(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return weather_join.rain_effect(station_weather_asof(spark, data_dir, warehouse))
 
 
 # --- quality ----------------------------------------------------------------------------------
 
-def check_string_length(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
+def check_string_length(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
     return quality.check_string_length({
         "dim_bike_networks": (i.dim_networks, "network_id"),
         "dim_bike_stations": (i.dim_stations, "station_id"),
     })
 
 
-def check_fk_network(spark, data_dir) -> DataFrame:
-    i = _i(spark, data_dir)
+def check_fk_network(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    i = _i(spark, data_dir, warehouse)
     return quality.check_fk_network(i.station_dedup, i.dim_networks)
 
 
@@ -225,8 +238,8 @@ def check_primary_key(spark, data_dir) -> DataFrame:
     return quality.check_primary_key(_i(spark, data_dir).station_clean)
 
 
-def weather_range_check(spark, data_dir) -> DataFrame:
-    return quality.weather_range_check(_i(spark, data_dir).weather_facts)
+def weather_range_check(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    return quality.weather_range_check(_i(spark, data_dir, warehouse).weather_facts)
 
 
 def station_count_consistency_check(spark, data_dir) -> DataFrame:
@@ -245,6 +258,14 @@ def station_id_conflicts(spark, data_dir) -> DataFrame:
     return quality.station_id_conflicts(_i(spark, data_dir).station_clean)
 
 
+def station_load_reconciliation(spark, data_dir) -> DataFrame:
+    """Account for every landed reading; the feed is parsed once."""
+    i = _i(spark, data_dir)
+    checkpoint_root(spark)
+    flat = i.station_flat.checkpoint()
+    return quality.load_reconciliation(flat, stations.dedup(stations.clean(flat)), i.dim_networks)
+
+
 # --- feed health --------------------------------------------------------------------------------
 
 def feed_duplicate_audit(spark, data_dir) -> DataFrame:

@@ -7,9 +7,9 @@ reads only the dates the new rows touch.  Two write modes are used:
 * ``append_new`` - append rows whose key is not yet stored (facts, time
   dimension, quarantine tables); loading the same input twice adds nothing.
 * ``replace``    - rewrite a table whole (network and station dimensions,
-  staging).  When the new content is computed from the table itself the
-  lineage is cut with a reliable checkpoint first, so the old files are no
-  longer needed when they are overwritten.
+  staging).  The new content goes to a folder of its own, and readers take
+  the newest folder whose write was completed.  So a job that stops half-way
+  leaves the table as it was, and the new content may be computed from the old.
 
 Parquet has neither keys nor MERGE; these two modes give the same end
 state as the target database's primary keys for a single writer.
@@ -75,7 +75,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas: dict[str, T.StructType] = {**schemas.STAR_TABLES, **QUARANTINE}
-        self._created: set[str] = set()
+        self._versions: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -93,28 +93,37 @@ class Warehouse:
             schema = T.StructType(schema.fields + [T.StructField(PARTITIONS[name][0], T.DateType())])
         return schema
 
+    def _hadoop(self, path: str):
+        """The file system that holds ``path``, and the path in its terms."""
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()), target
+
+    def _finished(self, path: str) -> bool:
+        files, marker = self._hadoop(f"{path}/_SUCCESS")
+        return files.exists(marker)
+
+    def _version_names(self, name: str) -> list[str]:
+        files, root = self._hadoop(self.path(name))
+        names = [s.getPath().getName() for s in files.listStatus(root)] if files.exists(root) else []
+        return sorted(n for n in names if n.startswith("version-"))
+
+    def location(self, name: str) -> str | None:
+        """The folder that holds the table's current content; None when it was never written."""
+        folders = [f"{self.path(name)}/{v}" for v in reversed(self._version_names(name))]
+        return next((f for f in [*folders, self.path(name)] if self._finished(f)), None)
+
     def exists(self, name: str) -> bool:
-        """Whether the table has been written (resolving the path runs no Spark job)."""
-        if name in self._created:
-            return True
-        try:
-            self.spark.read.schema(self._storage_schema(name)).parquet(self.path(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-                return False
-            raise
-        self._created.add(name)
-        return True
+        return self.location(name) is not None
 
     def create(self, name: str) -> None:
         """Create the table empty if it does not exist (``CREATE TABLE IF NOT EXISTS``)."""
         if not self.exists(name):
             empty = self.spark.createDataFrame([], self._storage_schema(name))
-            self._write(name, empty, "overwrite")
-            self._created.add(name)
+            self._write(name, empty, self.path(name))
 
-    def create_all(self) -> None:
-        for name in self.schemas:
+    def create_star(self) -> None:
+        """Create those of the star tables that are missing; the others keep their rows."""
+        for name in schemas.STAR_TABLES:
             self.create(name)
 
     def read(self, name: str) -> DataFrame:
@@ -126,7 +135,7 @@ class Warehouse:
         return self._read_stored(name).select(*[f.name for f in self._stored_columns(name)])
 
     def _read_stored(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._storage_schema(name)).parquet(self.path(name))
+        return self.spark.read.schema(self._storage_schema(name)).parquet(self.location(name))
 
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self._stored_columns(name)]
@@ -137,11 +146,11 @@ class Warehouse:
             return df.select(*cols, F.to_date(clock).alias(part))
         return df.select(*cols)
 
-    def _write(self, name: str, df: DataFrame, mode: str) -> None:
-        writer = df.write.mode(mode)
+    def _write(self, name: str, df: DataFrame, folder: str) -> None:
+        writer = df.write.mode("append")
         if name in PARTITIONS:
             writer = writer.partitionBy(PARTITIONS[name][0])
-        writer.parquet(self.path(name))
+        writer.parquet(folder)
 
     def append_new(self, name: str, df: DataFrame, keys: list[str]) -> None:
         """Append the rows whose key is not stored yet.
@@ -153,9 +162,9 @@ class Warehouse:
         so a retried task sees the same stored keys.
         """
         new = self._with_partition(name, df)
-        if not self.exists(name):
-            self._write(name, new, "append")
-            self._created.add(name)
+        folder = self.location(name)
+        if folder is None:
+            self._write(name, new, self.path(name))
             return
         stored = self._read_stored(name)
         if name in PARTITIONS:
@@ -167,20 +176,28 @@ class Warehouse:
             join_keys = list(keys)
         existing = stored.select(*join_keys)
         fresh = new.join(existing, [new[k].eqNullSafe(existing[k]) for k in join_keys], "left_anti")
-        self._write(name, fresh, "append")
+        self._write(name, fresh, folder)
 
-    def replace(self, name: str, df: DataFrame, reads_self: bool = False) -> None:
-        """Rewrite the table with ``df`` as its whole content."""
-        out = self._with_partition(name, df)
-        if reads_self:
-            out = out.checkpoint()
-        self._write(name, out, "overwrite")
-        self._created.add(name)
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Make ``df``, which may read the table itself, the table's whole content.
+
+        The content before stays for jobs that still read it; older folders go
+        if this object wrote them.
+        """
+        last = self._version_names(name)[-1:]
+        number = int(last[0].removeprefix("version-")) + 1 if last else 1
+        folder = f"{self.path(name)}/version-{number:09d}"
+        self._write(name, self._with_partition(name, df), folder)
+        written = self._versions.setdefault(name, [])
+        written.append(folder)
+        while len(written) > 2:
+            files, old = self._hadoop(written.pop(0))
+            files.delete(old, True)
 
     def upsert(self, name: str, df: DataFrame, keys: list[str]) -> None:
         """Insert or replace rows by key: stored rows whose key is in ``df`` are replaced."""
         self.create(name)
-        stored = self._read_stored(name)
-        new = self._with_partition(name, df)
+        stored = self.read_stored(name)
+        new = self._with_partition(name, df).select(*stored.columns)
         kept = stored.join(new.select(*keys), [stored[k].eqNullSafe(new[k]) for k in keys], "left_anti")
-        self._write(name, kept.unionByName(new).checkpoint(), "overwrite")
+        self.replace(name, kept.unionByName(new))
