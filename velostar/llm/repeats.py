@@ -14,12 +14,14 @@ document doubles its own names, and only the comparing of names needs Spark:
    passages, single windows are ranked at the full length.
 
 Exact copies, near copies and shared passages thus cost a row per run, not per byte.
+
+Windows of words are found in the same way, with the hashes of words in place of bytes.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +31,15 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from ..sources.landed import table_path
-from .text_arrays import BASE, INVERSE, mix, text_blocks
+from .near_copies import IN_WORD
+from .text_arrays import BASE, INVERSE, mix, span_hashes, text_blocks, words
 
-#: Bytes whose windows are named at a time; a longer text is taken in steps.
+#: Bytes or words whose windows are named at a time; a longer text is taken in steps.
 STEP = 1 << 20
 
+#: Repeated passages of so many words are cut from a corpus.
+PASSAGE_WORDS = 51
+
 BYTE_NAMES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 
 
@@ -46,14 +52,21 @@ def _join(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def word_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like ``text_blocks``, with a hash for each word between white space instead of bytes."""
+    for first, data, offsets in text_blocks(column):
+        starts, ends, text = words(data, offsets, IN_WORD)
+        yield first, span_hashes(data, starts, ends), np.searchsorted(text, np.arange(len(offsets)))
+
+
 class Doubling:
-    """Names of all substrings of ``data`` of half and full window length."""
+    """Names of all runs of half and full window length in ``data``, bytes or hashes of words."""
 
     def __init__(self, data: np.ndarray, length: int):
         self.length = length
         self.half = 1 << ((length - 1).bit_length() - 1)
         self.reach = length - self.half + 1
-        names, size = BYTE_NAMES[data], 1
+        names, size = BYTE_NAMES[data] if data.dtype == np.uint8 else data, 1
         self.grams = names
         while size < self.half:
             names = _join(names[:-size], names[size:], size)
@@ -74,25 +87,40 @@ class Doubling:
         return (np.minimum(keys[:count], keys[rest : rest + count]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _steps(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield ``(first byte, bytes, text of each window or -1)`` so that every window falls in one step."""
+def _word_starts(data: np.ndarray, length: int) -> np.ndarray:
+    """How many words start in each window of ``length`` bytes after its first byte."""
+    inside = IN_WORD[data]
+    starts = np.cumsum(np.append(0, inside[1:] & ~inside[:-1]))
+    return starts[length - 1 :] - starts[: len(data) - length + 1]
+
+
+def _steps(data: np.ndarray, offsets: np.ndarray, length: int, most_words: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield ``(first byte, bytes, text of each window or -1)`` so that every window falls in one step.
+
+    Windows in which more than ``most_words`` words start count as part of no text.
+    """
     for at in range(0, max(len(data) - length + 1, 0), STEP):
         part = data[at : at + STEP + length - 1]
         place = np.arange(at, at + len(part) - length + 1)
         text = np.searchsorted(offsets, place, "right") - 1
         text[place + length > offsets[text + 1]] = -1
+        if most_words is not None:
+            text[_word_starts(part, length) > most_words] = -1
         yield at, part, text
 
 
 RUNS = "doc_id long, start int, windows int, prefix long, whole long"
 
 
-def _runs(length: int):
+Blocks = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
+
+
+def _runs(length: int, blocks: Blocks, most_words: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first, data, offsets in text_blocks(batch.column(1)):
-                for at, part, text in _steps(data, offsets, length):
+            for first, data, offsets in blocks(batch.column(1)):
+                for at, part, text in _steps(data, offsets, length, most_words):
                     names = Doubling(part, length)
                     sample = names.samples()
                     edge = np.append(True, (sample[1:] != sample[:-1]) | (text[1:] != text[:-1]))
@@ -119,13 +147,13 @@ def _runs(length: int):
 WINDOWS = "doc_id long, start int, open boolean, name long"
 
 
-def _windows(length: int):
+def _windows(length: int, blocks: Blocks):
     """Full-length names of the windows of unsettled runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, runs = batch.column(0).to_numpy(), batch.column(2)
-            for first, data, offsets in text_blocks(batch.column(1)):
+            for first, data, offsets in blocks(batch.column(1)):
                 own = runs.slice(first, len(offsets) - 1)
                 text = np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy()))
                 starts, counts, unsettled = (c.to_numpy(zero_copy_only=False) for c in own.flatten().flatten())
@@ -148,11 +176,13 @@ def _windows(length: int):
     return run
 
 
-def repeated_windows(docs: DataFrame, length: int = 400) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int = 400, blocks: Blocks = text_blocks, most_words: int | None = None) -> DataFrame:
     """``(doc_id, runs)``: the starts of all windows of ``length`` bytes that also start anywhere else.
 
     ``runs`` is an array of ``(start, windows)``: a byte offset and how many
     windows in a row from there are repeated.  Documents without any are left out.
+    With ``word_blocks`` windows and starts count words.  Windows of bytes in which
+    more than ``most_words`` words start are passed over.
     Repeated document ids are not allowed; texts shorter than ``length`` and nulls have no window.
     """
     if length < 3:
@@ -161,7 +191,7 @@ def repeated_windows(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter(F.octet_length("text") >= length)
     same_prefix, same_whole = Window.partitionBy("prefix"), Window.partitionBy("prefix", "whole")
     runs = (
-        texts.mapInArrow(_runs(length), RUNS)
+        texts.mapInArrow(_runs(length, blocks, most_words), RUNS)
         .withColumn("sharing", F.count("*").over(same_prefix))
         .filter("sharing > 1")
         .withColumn("alike", F.count("*").over(same_whole))
@@ -178,7 +208,7 @@ def repeated_windows(docs: DataFrame, length: int = 400) -> DataFrame:
     single = (
         texts.join(unsettled, "doc_id")
         .select("doc_id", "text", "runs")
-        .mapInArrow(_windows(length), WINDOWS)
+        .mapInArrow(_windows(length, blocks), WINDOWS)
         .withColumn("times", F.count("*").over(Window.partitionBy("name")))
         .filter("times > 1 and open")
     )
@@ -226,10 +256,21 @@ def removal_digests(docs: DataFrame, length: int = 400) -> DataFrame:
     return texts.join(repeated_windows(docs, length), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(run, DIGESTS)
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """The documents with every repeated string cut out and ``n_chars`` set anew; other columns stay.
+def _passage_bytes(data: np.ndarray, runs: pa.Array, length: int) -> np.ndarray:
+    """Which bytes belong to repeated windows of ``length`` words, with the white space after each word."""
+    starts, _, _ = words(data, np.array([0, len(data)]), IN_WORD)
+    sizes = np.diff(np.concatenate([[0], starts, [len(data)]]))
+    return np.repeat(np.append(False, _covered(len(starts), runs, length)), sizes)
+
+
+def without_repeats(docs: DataFrame, length: int = 400, passage: int = PASSAGE_WORDS) -> DataFrame:
+    """The documents without repeated passages and with ``n_chars`` set anew; other columns stay.
 
-    A character of which a repeated string covers only some bytes goes as a whole.
+    Cut are all runs of ``passage`` words that occur more than once, whatever white
+    space is between the words, and repeated strings of ``length`` bytes with fewer
+    words, as in languages that put no spaces.  A character of which a repeated
+    string covers only some bytes goes as a whole; white space that begins a cut
+    stays, so that the words around it are not joined.
     """
 
     names = docs.columns
@@ -237,23 +278,29 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns, texts = batch.columns[2:-1], []
-            for data, gone in _each_text(batch.select([0, 1, batch.num_columns - 1]), length):
+            columns, texts, passages = batch.columns[2:-2], [], batch.column(batch.num_columns - 1)
+            for row, (data, gone) in enumerate(_each_text(batch.select([0, 1, batch.num_columns - 2]), length)):
+                if (own := passages[row].values) is not None:
+                    gone = gone | _passage_bytes(data, own, passage)
                 if gone.any():
+                    gone[1:] &= gone[:-1] | IN_WORD[data[1:]]
                     starts = np.flatnonzero((data & 0xC0) != 0x80)
                     data = data[~np.repeat(np.logical_or.reduceat(gone, starts), np.diff(np.append(starts, len(data))))]
                 texts.append(data.tobytes().decode())
-            cut = batch.column(batch.num_columns - 1).is_valid()
+            cut = pc.or_(batch.column(batch.num_columns - 2).is_valid(), passages.is_valid())
             for name, new in (("text", pa.array(texts, pa.string())), ("n_chars", pa.array(map(len, texts), pa.int64()))):
                 if name in at:
                     old = columns[at[name]]
                     columns[at[name]] = pc.if_else(cut, new.cast(old.type), old)
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    runs = repeated_windows(docs, length).alias("new")
+    # Of a string in which one word more starts, all but the last are whole and thus a passage.
+    strings = repeated_windows(docs, length, most_words=passage).select("doc_id", "runs", F.lit(None).alias("passages"))
+    passages = repeated_windows(docs, passage, word_blocks).select("doc_id", F.lit(None).alias("runs"), F.col("runs").alias("passages"))
+    runs = strings.union(passages).groupBy("doc_id").agg(F.max("runs").alias("runs"), F.max("passages").alias("passages")).alias("new")
     joined = docs.alias("old").join(runs, F.col("old.doc_id") == F.col("new.doc_id"), "left")
     own = [F.col(f"old.`{name}`").alias(f"c{i}") for i, name in enumerate(names)]
-    return joined.select(F.col("old.doc_id").alias("key"), F.col("old.text").alias("whole"), *own, F.col("new.runs").alias("runs")).mapInArrow(run, docs.schema)
+    return joined.select(F.col("old.doc_id").alias("key"), F.col("old.text").alias("whole"), *own, "new.runs", "new.passages").mapInArrow(run, docs.schema)
 
 
 def replace_texts(docs: DataFrame, new: DataFrame) -> DataFrame:
@@ -275,5 +322,5 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without passages that repeat."""
+    """The documents without passages of over 50 words that repeat."""
     return without_repeats(docs)
