@@ -192,7 +192,25 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """The documents with one row for each id: of several, the first in the order of their text and columns.
+
+    Only rows whose id is repeated are shuffled.
+    """
+    checkpoint_root(docs.sparkSession)
+    again = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).filter("rows > 1 and doc_id is not null").select("doc_id").checkpoint()
+    if again.isEmpty():
+        return docs
+    row = F.struct("text", *[F.col(f"`{name}`") for name in docs.columns if name != "text"])
+    first = docs.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(row).alias("row")).select("row.*")
+    return docs.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(first)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without near-copies: the one with the smallest id stays of each group."""
+    """The documents without near-copies: the one with the smallest id stays of each group.
+
+    A document that is listed more than once is kept once, so ids are unique afterwards.
+    """
+    docs = one_per_id(docs)
     copies = group(docs).filter("doc_id != component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
