@@ -41,10 +41,22 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}", 32),
 )
 
+#: What parts the lines of a key: white space, quote signs of mails and line breaks written as escapes.
+BREAK = r"(?:[\s>]|\\[rn])++"
+
+#: A private key through its END line; where that is missing, through its headers and lines of base64, of which the last can be short.
+PRIVATE_KEY = (
+    r"-----BEGIN ((?:[A-Z]+ )*)PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END \1PRIVATE KEY-----"
+    rf"|(?:{BREAK}[A-Z][A-Za-z]*-[A-Za-z]+: [^\r\n\\]*+)*+"
+    rf"(?:(?:{BREAK}[A-Za-z0-9+/]{{20,}}+={{0,2}})++"
+    rf"(?:{BREAK}[A-Za-z0-9+/]{{1,19}}+(?:={{1,2}}|(?=[\x20\t\r]*+(?:[\n\\\"']|\z))))?)?)"
+)
+
 #: Formats that are secrets by their form alone.
 MORE_RULES = (
     Rule("forge", r"gh[pousr]_[A-Za-z0-9]{36,}", 40),
-    Rule("pem", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 1),
+    Rule("pem", PRIVATE_KEY, 1, version=2),
 )
 
 RULES = BASE_RULES + MORE_RULES
