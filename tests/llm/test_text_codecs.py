@@ -94,5 +94,28 @@ def test_pseudonyms_keep_format_links_and_way_back(spark):
     assert {r.doc_id: r.n_date for r in pseudonyms.pseudonymise(docs, b"test").collect()} == {1: 3, 2: 0}
 
 
+def test_equal_phones_get_equal_pseudonyms():
+    # Made-up phone numbers, and numbers that are none.
+    same = [
+        ["+49 170 1234567", "+491701234567", "+49 (0)170 1234567", "+49-170-123-4567"],
+        ["+1 (212) 555-0123", "+12125550123", "(212) 555-0123", "212-555-0123", "1 212 555 0123", "212.555.0123"],
+        ["+33 1 23 45 67 89", "+33123456789"],
+        ["01 23 45 67 89", "0123456789", "01.23.45.67.89"],
+        ["0170 1234567", "(0170) 1234567", "0170/1234567", "01701234567"],
+        ["020 7946 0958", "(020) 7946 0958"],
+    ]
+    permutation = pseudonyms.Permutation(b"test")
+    found = []
+    for group in same:
+        new = [pseudonyms.replace(f"Call {phone}, now.", permutation) for phone in group]
+        assert all(counts["phone"] == 1 for _, counts in new)
+        assert [pseudonyms.replace(text, permutation, back=True)[0] for text, _ in new] == [f"Call {phone}, now." for phone in group]
+        # The last nine digits leave out codes and most zeros dialled before them.
+        found.append({"".join(filter(str.isdigit, text))[-9:] for text, _ in new})
+        assert len(found[-1]) == 1 and "".join(filter(str.isdigit, group[0]))[-9:] not in found[-1]
+    for text in ("01-02-2024 10:30", "12 (2019) 1023-1045", "1 000 000 000", "0.123456789", "id 0000012345"):
+        assert pseudonyms.replace(text, permutation)[1]["phone"] == 0
+
+
 def test_tokenizer_folder_is_given():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])

@@ -28,12 +28,24 @@ VALUES = re.compile(
     (?P<email>(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+)
     | (?<![\w.-])(?P<date>\d{4}-\d\d-\d\d | \d\d?([./])\d\d?\3\d{4})(?![\w-])
     | (?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)
-    | (?<!\w)(?P<phone>\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d{2,5}){2,5})(?!\w)
+    | (?<!\w)(?P<phone>
+        \+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]\d(?=[ .-]))?(?:[ .-]?\d{2,5}){2,5}
+        | (?<!\d[.,-])(?!\d(?:[ -]?\d){12})(?:
+            (?:1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}
+            | 0[1-9](?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}
+            | (?=(?:\D{0,2}\d){9})(?:\(0[1-9]\d{0,3}\)[ /-]?|0[1-9]\d{1,3}[ /-])\d{3,8}(?:[ -]\d{2,5}){0,2}
+            | 0[1-9][ -]\d{3,4}[ -]?\d{4}
+            | 0[1-9]\d{8,9}
+        )(?!-\d)
+    )(?!\w)
     | (?<!\w)(?P<number>\d(?:[ -]?\d){12,18})(?!\w)
     """,
     re.VERBOSE,
 )
 
+#: Country calling codes; all others have three digits.
+CALLING_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), 73049
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -88,10 +100,25 @@ def _number(text: str, move: Callable[[int, int, str], int]) -> str:
 
 
 def _phone(text: str, move: Callable[[int, int, str], int]) -> str:
-    """The country code stays."""
-    code = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
-    digits = re.sub(r"\D", "", text[len(code) :])
-    return code + _refill(text[len(code) :], f"{move(int(digits), 10 ** len(digits), f'phone{code}/{len(digits)}'):0{len(digits)}}")
+    """The country code and leading zeros stay.
+
+    Without a country code a number of ten digits is read as North American, one
+    that begins with a zero as of a country of its own.
+    """
+    digits = re.sub(r"\D", "", text)
+    if text[0] == "+":
+        code = CALLING_CODE.match(digits)[0]
+        # A zero in brackets after the country code is only dialled without the code.
+        kept = len(code) + bool(re.match(rf"\+{code}[ .-]?\(0\)", text))
+    else:
+        code = "0" if digits[0] == "0" else "1"
+        kept = len(digits) - 10 if code == "1" else 0
+    own = digits[kept:].lstrip("0")
+    if not own:
+        return text
+    least = 10 ** (len(own) - 1)
+    new = least + move(int(own) - least, 9 * least, f"phone+{code}/{len(digits) - kept}/{len(own)}")
+    return _refill(text, digits[: len(digits) - len(own)] + str(new))
 
 
 def _address(text: str, move: Callable[[int, int, str], int]) -> str | None:
