@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.landed import table_path
+from .components import merged
 
 DIMENSIONS = 64
 CLUSTERS = 8
@@ -123,7 +124,7 @@ def _sums(moves: DataFrame, clusters: int) -> np.ndarray:
     """Sizes and component sums of the clusters; Spark adds up, the driver gets one number for each cluster and dimension."""
     each = moves.select("cluster", F.posexplode("sums").alias("dimension", "value"))
     total = np.zeros((clusters, DIMENSIONS + 1), np.int64)
-    for row in each.groupBy("cluster", "dimension").agg(F.sum("value").alias("value")).toLocalIterator():
+    for row in each.groupBy("cluster", "dimension").agg(F.sum("value").alias("value")).collect():
         total[row.cluster, row.dimension] = row.value
     return total
 
@@ -156,7 +157,8 @@ def cluster_vectors(vectors: DataFrame, folder: str, clusters: int = CLUSTERS, r
     Repeated rows count as often as they stand there.  The approximation file goes to ``folder``.
     """
     spark = vectors.sparkSession
-    whole_vectors(vectors).write.parquet(f"{folder}/whole")
+    count = vectors.count()
+    merged(whole_vectors(vectors), count).write.parquet(f"{folder}/whole")
     whole = spark.read.parquet(f"{folder}/whole")
     centroids = first_centroids(whole, clusters)
     if not len(centroids):
@@ -173,7 +175,7 @@ def cluster_vectors(vectors: DataFrame, folder: str, clusters: int = CLUSTERS, r
     for _ in range(rounds):
         if before is not None:
             unsettled = cells.mapInArrow(_to_read(Bounds(before, lowest, width), Bounds(centroids, lowest, width)), "row long")
-            moved = full.join(unsettled, "row", "left_semi")
+            moved = merged(full.join(unsettled, "row", "left_semi"), count)
         total += _sums(moved.select("x").mapInArrow(_moves(before, centroids), "cluster int, sums array<long>"), len(centroids))
         before, sizes = centroids, total[:, :1]
         centroids = np.where(sizes > 0, total[:, 1:] // np.maximum(sizes, 1), centroids)
