@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.payload import body_text, parsed_once, reject_reason
-from ..functions.times import local_to_instant, wall_clock
+from ..functions.times import epoch_seconds_to_timestamp, local_to_instant, wall_clock
 from .common import latest_per_key
 
 PAYLOAD_COLUMNS = ["city", "country", "weather_latitude", "weather_longitude", "localtime",
@@ -68,6 +68,21 @@ def flatten(feed: DataFrame, distinct_messages: bool = True,
     return out.dropDuplicates(["seq"]) if distinct_messages else out
 
 
+def point_observations(feed: DataFrame) -> DataFrame:
+    """Observations with the point they were asked for and their instant, which needs no time zone.
+
+    Messages without a valid position or update time are left out; repeated ones stay.
+    """
+    obs = parse_messages(feed).select(
+        "seq", "enqueued_at",
+        F.col("obs.location.lat").alias("weather_latitude"), F.col("obs.location.lon").alias("weather_longitude"),
+        epoch_seconds_to_timestamp(F.col("obs.current.last_updated_epoch")).alias("weather_at"),
+        F.col("obs.current.temp_c").alias("temp_c"), F.col("obs.current.humidity").alias("humidity"),
+        F.col("obs.current.condition.text").alias("weather_condition"))
+    return obs.where(F.col("weather_latitude").between(-90, 90) & F.col("weather_longitude").between(-180, 180)
+                     & F.col("weather_at").isNotNull())
+
+
 def dedup(flat: DataFrame) -> DataFrame:
     """One row per distinct payload (14 columns, nulls equal), from its earliest arrival."""
     extra = [c for c in flat.columns if c not in FLAT_COLUMNS]

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import (analytics, capacity, demand, feed_health, forecast, networks, nearest, quality, stations, usage,
-                         weather, weather_join)
+from ..operators import (alternatives, analytics, capacity, demand, feed_health, forecast, networks, nearest, quality, star,
+                         stations, usage, weather, weather_join, weather_nearest)
 from ..session import checkpoint_root
 from ..warehouse import Warehouse
 from .inputs import Inputs
@@ -156,6 +156,17 @@ def station_nearest_weather_point(spark, data_dir, warehouse: Warehouse | None =
     return nearest.station_nearest_weather_point(i.dim_stations, i.weather_facts)
 
 
+def station_alternatives(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
+    """For every station that is now empty or full, the nearest one of its network that can serve instead."""
+    i = _i(spark, data_dir, warehouse)
+    checkpoint_root(spark)
+    if not warehouse:
+        deduped = i.station_dedup.checkpoint()
+        return alternatives.station_alternatives(alternatives.current_status(
+            star.facts(deduped, i.dim_networks), star.dim_stations(deduped, i.dim_networks)))
+    return alternatives.station_alternatives(alternatives.current_status(i.station_facts, i.dim_stations))
+
+
 def network_capacity_history(spark, data_dir) -> DataFrame:
     return capacity.network_capacity_history(_i(spark, data_dir).table("station_dim_history"))
 
@@ -199,6 +210,16 @@ def station_weather_asof(spark, data_dir, warehouse: Warehouse | None = None) ->
     return weather_join.station_weather_asof(i.station_facts, i.weather_facts, i.network_weather)
 
 
+def station_weather_nearest_asof(spark, data_dir, max_km: float = 25.0) -> DataFrame:
+    """Every station fact with the weather of the nearest point reported in the three hours before it."""
+    i = _i(spark, data_dir)
+    checkpoint_root(spark)
+    deduped = i.station_dedup.where(F.col("last_updated_tz").isNotNull())
+    readings = star.known_networks(deduped, i.dim_networks).select(
+        "station_id", F.col("last_updated_tz").alias("timestamp_id"), "network_id", "free_bikes", "latitude", "longitude")
+    return weather_nearest.with_nearest_weather(readings.checkpoint(), weather.point_observations(i.weather_feed), max_km)
+
+
 def weather_correlation(spark, data_dir, warehouse: Warehouse | None = None) -> DataFrame:
     return weather_join.weather_correlation(station_weather_asof(spark, data_dir, warehouse))
 

@@ -96,6 +96,7 @@ OBSERVATION_SCHEMA = T.StructType([
         T.StructField("localtime", T.StringType()),
     ])),
     T.StructField("current", T.StructType([
+        T.StructField("last_updated_epoch", T.LongType()),
         T.StructField("last_updated", T.StringType()),
         T.StructField("temp_c", T.DoubleType()),
         T.StructField("condition", T.StructType([T.StructField("text", T.StringType())])),
