@@ -1,5 +1,8 @@
 """Alert streams end with the same result as the batch computation over the whole feed."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from velostar.operators import forecast
@@ -64,3 +67,46 @@ def test_station_stream_keeps_late_files_of_a_part_folder(spark, sf001, tmp_path
     expected = loads.station_feed_load(spark, sf001).select(*keys)
     found = wh.read("fact_stations_status").select(*keys)
     assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+
+
+@pytest.fixture
+def older_half_last(spark, sf001, tmp_path):
+    """Writes the newer half of a feed to a folder, and the older half when called again."""
+    def land(name, order):
+        feed = spark.read.parquet(f"{sf001}/{name}.parquet")
+        middle = feed.approxQuantile(order, [0.5], 0.01)[0]
+        for half in (feed.where(feed[order] > middle), feed.where(feed[order] <= middle)):
+            half.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+            yield str(tmp_path)
+    return land
+
+
+@pytest.mark.parametrize("delay", ["1 hour", "60 days"])
+def test_station_dedup_keeps_late_keys(spark, sf001, older_half_last, delay):
+    wh = loads.new_warehouse(spark)
+    for folder in older_half_last("station_feed", "seq"):
+        got = alerts.dedup_station_readings(spark, folder, wh, delay)
+    again = alerts.dedup_station_readings(spark, folder, wh, delay)
+    rows = got.collect()
+    assert len({(r.seq, r.pos) for r in rows}) == len(rows) == again.count()
+    wanted = {tuple(r) for r in reports.station_dedup(spark, sf001).select("station_id", "last_updated_tz").collect()}
+    times = {}
+    for r in rows:
+        times.setdefault((r.station_id, r.last_updated_tz), []).append(r.enqueued_at)
+    assert set(times) == wanted
+    hours = 1 if delay == "1 hour" else 24 * 60
+    for emitted in map(sorted, times.values()):
+        assert all((b - a).total_seconds() > 3600 * hours for a, b in zip(emitted, emitted[1:], strict=False))
+
+
+def test_windows_count_rows_that_land_late(spark, sf001, older_half_last):
+    wh = loads.new_warehouse(spark)
+    for folder in older_half_last("station_feed", "seq"):
+        stale = alerts.stale_readings(spark, folder, wh)
+    assert _rows(stale) == _rows(alerts.stream_stale_readings(spark, sf001))
+    last = max(r.enqueued_at for r in spark.read.parquet(f"{sf001}/station_feed.parquet").select("enqueued_at").collect())
+    complete = alerts.stale_readings(spark, folder, wh, complete_only=True).collect()
+    assert complete and max(r.window_start for r in complete) <= last - dt.timedelta(minutes=15)
+    for folder in older_half_last("poll_log", "attempt_id"):
+        health = alerts.poll_health(spark, folder, wh)
+    assert _rows(health) == _rows(alerts.stream_poll_health(spark, sf001))

@@ -75,22 +75,25 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas: dict[str, T.StructType] = {**schemas.STAR_TABLES, **QUARANTINE}
+        self.partitions = dict(PARTITIONS)
         self._versions: dict[str, list[str]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def declare(self, name: str, schema: T.StructType) -> None:
-        """Declare an extra table, such as a quarantine table."""
+    def declare(self, name: str, schema: T.StructType, partition: tuple[str, str] | None = None) -> None:
+        """Declare an extra table, such as a quarantine table; ``partition`` names a date column and its source."""
         self.schemas[name] = schema
+        if partition:
+            self.partitions[name] = partition
 
     def _stored_columns(self, name: str) -> list[T.StructField]:
         return list(self.schemas[name].fields) + HIDDEN.get(name, [])
 
     def _storage_schema(self, name: str) -> T.StructType:
         schema = T.StructType(self._stored_columns(name))
-        if name in PARTITIONS:
-            schema = T.StructType(schema.fields + [T.StructField(PARTITIONS[name][0], T.DateType())])
+        if name in self.partitions:
+            schema = T.StructType(schema.fields + [T.StructField(self.partitions[name][0], T.DateType())])
         return schema
 
     def _hadoop(self, path: str):
@@ -137,10 +140,15 @@ class Warehouse:
     def _read_stored(self, name: str) -> DataFrame:
         return self.spark.read.schema(self._storage_schema(name)).parquet(self.location(name))
 
+    def read_partitions(self, name: str, chosen) -> DataFrame:
+        """The declared columns of those dates for which ``chosen(date column)`` holds; others are not read."""
+        stored = self._read_stored(name)
+        return stored.where(chosen(stored[self.partitions[name][0]])).select(*schemas.columns(self.schemas[name]))
+
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self._stored_columns(name)]
-        if name in PARTITIONS:
-            part, source = PARTITIONS[name]
+        if name in self.partitions:
+            part, source = self.partitions[name]
             local = isinstance(self.schemas[name][source].dataType, T.TimestampNTZType)
             clock = F.col(source) if local else utc_clock(F.col(source))
             return df.select(*cols, F.to_date(clock).alias(part))
@@ -148,10 +156,14 @@ class Warehouse:
 
     def _write(self, name: str, df: DataFrame, folder: str) -> None:
         writer = df.write.mode("append")
-        if name in PARTITIONS:
-            writer = writer.partitionBy(PARTITIONS[name][0])
+        if name in self.partitions:
+            writer = writer.partitionBy(self.partitions[name][0])
         writer.parquet(folder)
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Append rows to an existing table; the caller has made sure that they are new."""
+        self._write(name, self._with_partition(name, df), self.location(name))
+
     def append_new(self, name: str, df: DataFrame, keys: list[str]) -> None:
         """Append the rows whose key is not stored yet.
 
@@ -167,8 +179,8 @@ class Warehouse:
             self._write(name, new, self.path(name))
             return
         stored = self._read_stored(name)
-        if name in PARTITIONS:
-            part = PARTITIONS[name][0]
+        if name in self.partitions:
+            part = self.partitions[name][0]
             touched = new.select(part).distinct()
             stored = stored.join(touched, part, "left_semi")
             join_keys = [part, *keys]
