@@ -2,20 +2,34 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from helpers import feed, snapshot, station
 from velostar import schemas
 from velostar.functions import times
 from velostar.functions.flags import flag
 from velostar.functions.geo import haversine_km, round_half_away
-from velostar.functions.payload import parsed_once, reject_reason
+from velostar.functions.payload import json_text, parsed_once, reject_reason
 from velostar.functions.times import epoch_seconds_to_timestamp, known_zone, local_to_instant, wall_clock
 from velostar.functions.urls import percent_encode
-from velostar.operators import star
-
-
-def test_flags_accept_both_spellings(spark):
-    df = spark.createDataFrame([("true",), ("1",), ("false",), ("0",), ("2",), (None,), ("yes",)], "v string")
-    got = [r[0] for r in df.select(flag(F.col("v"))).collect()]
-    assert got == [True, True, False, False, None, None, None]
+from velostar.operators import star, stations, weather
+
+
+def test_flags_and_text_go_by_json_type(spark):
+    values = ["true", "1", "false", "0", "2", "null", '"true"', '"1"', "1.5", "{}", '"é"', None]
+    parsed = F.try_parse_json("v")
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(flag(parsed), json_text(parsed)).collect()
+    assert [r[0] for r in got] == [True, True, False, False] + [None] * 8
+    assert [r[1] for r in got] == [None] * 6 + ["true", "1", None, None, "é", None]
+
+
+def test_wrongly_typed_text_is_null_in_both_feeds(spark):
+    bodies = [snapshot("n", [station("a", uid=77, address={"x": 1}), station(12)]), snapshot(5, [station("b", uid="7", renting="true", returning=1)])]
+    got = stations.readings(feed(spark, [(i, "2026-03-02 10:00:00", b) for i, b in enumerate(bodies)])).orderBy("seq", "pos").collect()
+    assert [(r.network_id, r.station_id, r.uid, r.address, r.is_renting, r.is_returning) for r in got] == [
+        ("n", "a", None, None, True, True), ("n", None, "u", "a", True, True), (None, "b", "7", "a", None, True)]
+    # A made-up observation.
+    body = {"location": {"name": 3, "country": "X", "localtime": ["2026"]}, "current": {"wind_dir": True, "temp_c": "4", "last_updated": "2026-03-02 9:00"}}
+    row = weather.flatten(feed(spark, [(1, "2026-03-02 10:00:00", body)])).first()
+    assert (row.city, row.country, row.localtime, row.wind_dir, row.temp_c, row.last_updated) == (None, "X", None, None, None, "2026-03-02 9:00")
 
 
 def test_epoch_seconds_range(spark):

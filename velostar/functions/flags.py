@@ -4,12 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def flag(raw_text: Column) -> Column:
-    """``true``/``1`` give true, ``false``/``0`` give false, anything else null.
+def flag(value: Column) -> Column:
+    """``true``/``1`` give true, ``false``/``0`` give false, anything else null, quoted spellings too.
 
-    The flag is declared as text in the payload schema, so a JSON boolean
-    arrives as ``"true"`` and a JSON number as ``"1"``.
+    ``value`` is the JSON value as VARIANT.
     """
-    return (F.when(raw_text.isin("true", "1"), F.lit(True))
-            .when(raw_text.isin("false", "0"), F.lit(False))
-            .otherwise(F.lit(None).cast("boolean")))
+    number = F.try_variant_get(value, "$", "long")
+    kind = F.schema_of_variant(value)
+    return (F.when(kind == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+            .when((kind == "BIGINT") & number.isin(0, 1), number == 1))

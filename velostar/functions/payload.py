@@ -43,6 +43,11 @@ def parsed_once(df: DataFrame, keep: list[str], text: Column, schema: StructType
     return read.select(*keep, F.when(one_value, F.col("_whole.body")[0]).alias(parsed), *([text_name] if text_name else []))
 
 
+def json_text(value: Column) -> Column:
+    """The text of a JSON string held as VARIANT; null for a value of any other JSON type."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def reject_reason(text: Column, usable: Column, missing_root: str) -> Column:
     """Why an unusable body cannot be used; null for usable bodies.
 

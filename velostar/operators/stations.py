@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.flags import flag
-from ..functions.payload import body_text, parsed_once, reject_reason
+from ..functions.payload import body_text, json_text, parsed_once, reject_reason
 from ..functions.times import epoch_seconds_to_timestamp
 from .common import latest_per_key
 
@@ -64,25 +64,25 @@ def readings(feed: DataFrame, distinct_messages: bool = True) -> DataFrame:
     snaps = parse_messages(feed).where(F.col("snap.network").isNotNull())
     exploded = snaps.select(
         "seq", "enqueued_at",
-        F.col("snap.network.id").alias("network_id"),
-        F.col("snap.network.location.city").alias("city"),
-        F.col("snap.network.location.country").alias("country"),
+        json_text(F.col("snap.network.id")).alias("network_id"),
+        json_text(F.col("snap.network.location.city")).alias("city"),
+        json_text(F.col("snap.network.location.country")).alias("country"),
         F.posexplode("snap.network.stations").alias("pos", "s"))
     out = exploded.select(
         "seq", "enqueued_at", F.col("pos").cast("int").alias("pos"),
         "network_id", "city", "country",
-        F.col("s.id").alias("station_id"),
-        F.col("s.name").alias("station_name"),
+        json_text(F.col("s.id")).alias("station_id"),
+        json_text(F.col("s.name")).alias("station_name"),
         F.col("s.latitude").alias("latitude"),
         F.col("s.longitude").alias("longitude"),
         F.col("s.free_bikes").alias("free_bikes"),
         F.col("s.empty_slots").alias("empty_slots"),
-        F.col("s.extra.uid").alias("uid"),
+        json_text(F.col("s.extra.uid")).alias("uid"),
         F.col("s.extra.number").alias("number"),
         flag(F.col("s.extra.renting")).alias("is_renting"),
         flag(F.col("s.extra.returning")).alias("is_returning"),
         F.col("s.extra.last_updated").alias("last_updated"),
-        F.col("s.extra.address").alias("address"),
+        json_text(F.col("s.extra.address")).alias("address"),
         F.col("s.extra.slots").alias("slots"),
         F.col("s.extra.normal_bikes").alias("normal_bikes"),
         F.col("s.extra.ebikes").alias("ebikes"),

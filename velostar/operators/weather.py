@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions.payload import body_text, parsed_once, reject_reason
+from ..functions.payload import body_text, json_text, parsed_once, reject_reason
 from ..functions.times import epoch_seconds_to_timestamp, local_to_instant, wall_clock
 from .common import latest_per_key
 
@@ -52,18 +52,18 @@ def flatten(feed: DataFrame, distinct_messages: bool = True,
     obs = parse_messages(feed).where(F.col("obs.location").isNotNull())
     cols = [
         "seq", "enqueued_at",
-        F.col("obs.location.name").alias("city"),
-        F.col("obs.location.country").alias("country"),
+        json_text(F.col("obs.location.name")).alias("city"),
+        json_text(F.col("obs.location.country")).alias("country"),
         F.col("obs.location.lat").alias("weather_latitude"),
         F.col("obs.location.lon").alias("weather_longitude"),
-        F.col("obs.location.localtime").alias("localtime"),
-        F.col("obs.current.last_updated").alias("last_updated"),
-        *[F.col(f"obs.current.{c}").alias(c) for c in
-          ["temp_c", "wind_mph", "wind_degree", "wind_dir", "humidity", "cloud",
-           "feelslike_c", "heatindex_c"]],
+        json_text(F.col("obs.location.localtime")).alias("localtime"),
+        json_text(F.col("obs.current.last_updated")).alias("last_updated"),
+        *[F.col(f"obs.current.{c}").alias(c) for c in ["temp_c", "wind_mph", "wind_degree"]],
+        json_text(F.col("obs.current.wind_dir")).alias("wind_dir"),
+        *[F.col(f"obs.current.{c}").alias(c) for c in ["humidity", "cloud", "feelslike_c", "heatindex_c"]],
     ]
     if with_condition:
-        cols.append(F.col("obs.current.condition.text").alias("weather_condition"))
+        cols.append(json_text(F.col("obs.current.condition.text")).alias("weather_condition"))
     out = obs.select(*cols)
     return out.dropDuplicates(["seq"]) if distinct_messages else out
 
@@ -78,7 +78,7 @@ def point_observations(feed: DataFrame) -> DataFrame:
         F.col("obs.location.lat").alias("weather_latitude"), F.col("obs.location.lon").alias("weather_longitude"),
         epoch_seconds_to_timestamp(F.col("obs.current.last_updated_epoch")).alias("weather_at"),
         F.col("obs.current.temp_c").alias("temp_c"), F.col("obs.current.humidity").alias("humidity"),
-        F.col("obs.current.condition.text").alias("weather_condition"))
+        json_text(F.col("obs.current.condition.text")).alias("weather_condition"))
     return obs.where(F.col("weather_latitude").between(-90, 90) & F.col("weather_longitude").between(-180, 180)
                      & F.col("weather_at").isNotNull())
 

@@ -28,9 +28,14 @@ def _dbl(x: str) -> str:
             f"WHEN CAST({x} AS VARCHAR) = '\"__NaN__\"' THEN CAST('NaN' AS DOUBLE) END)")
 
 
+def _text(x: str) -> str:
+    """Text of a JSON string; null for other JSON values."""
+    return f"(CASE WHEN json_type({x}) = 'VARCHAR' THEN {x} ->> '$' END)"
+
+
 def _flag(x: str) -> str:
-    s = _str(x)
-    return f"(CASE WHEN {s} IN ('true', '1') THEN TRUE WHEN {s} IN ('false', '0') THEN FALSE END)"
+    return (f"(CASE WHEN json_type({x}) NOT IN ('BOOLEAN', 'BIGINT', 'UBIGINT') THEN NULL "
+            f"WHEN {x} ->> '$' IN ('true', '1') THEN TRUE WHEN {x} ->> '$' IN ('false', '0') THEN FALSE END)")
 
 
 def _usable(text: str, root: str) -> str:
@@ -100,17 +105,17 @@ st_exploded AS (
 ),
 st_flat AS (
   SELECT seq, enqueued_at, pos,
-         {_str(_j("j", "$.network.id"))} AS network_id,
-         {_str(_j("j", "$.network.location.city"))} AS city,
-         {_str(_j("j", "$.network.location.country"))} AS country,
-         {_str(_j(_S, "$.id"))} AS station_id, {_str(_j(_S, "$.name"))} AS station_name,
+         {_text(_j("j", "$.network.id"))} AS network_id,
+         {_text(_j("j", "$.network.location.city"))} AS city,
+         {_text(_j("j", "$.network.location.country"))} AS country,
+         {_text(_j(_S, "$.id"))} AS station_id, {_text(_j(_S, "$.name"))} AS station_name,
          {_dbl(_j(_S, "$.latitude"))} AS latitude, {_dbl(_j(_S, "$.longitude"))} AS longitude,
          {_int(_j(_S, "$.free_bikes"))} AS free_bikes, {_int(_j(_S, "$.empty_slots"))} AS empty_slots,
-         {_str(_j(_S, "$.extra.uid"))} AS uid, {_int(_j(_S, "$.extra.number"))} AS number,
+         {_text(_j(_S, "$.extra.uid"))} AS uid, {_int(_j(_S, "$.extra.number"))} AS number,
          {_flag(_j(_S, "$.extra.renting"))} AS is_renting,
          {_flag(_j(_S, "$.extra.returning"))} AS is_returning,
          {_int(_j(_S, "$.extra.last_updated"), "BIGINT")} AS last_updated,
-         {_str(_j(_S, "$.extra.address"))} AS address, {_int(_j(_S, "$.extra.slots"))} AS slots,
+         {_text(_j(_S, "$.extra.address"))} AS address, {_int(_j(_S, "$.extra.slots"))} AS slots,
          {_int(_j(_S, "$.extra.normal_bikes"))} AS normal_bikes,
          {_int(_j(_S, "$.extra.ebikes"))} AS ebikes,
          {_flag(_j(_S, "$.extra.has_ebikes"))} AS has_ebikes
@@ -155,19 +160,19 @@ wt_msgs AS (
 ),
 wt_flat AS (
   SELECT seq, enqueued_at,
-         {_str(_j(_W, "$.location.name"))} AS city, {_str(_j(_W, "$.location.country"))} AS country,
+         {_text(_j(_W, "$.location.name"))} AS city, {_text(_j(_W, "$.location.country"))} AS country,
          {_dbl(_j(_W, "$.location.lat"))} AS weather_latitude,
          {_dbl(_j(_W, "$.location.lon"))} AS weather_longitude,
-         {_str(_j(_W, "$.location.localtime"))} AS localtime,
-         {_str(_j(_W, "$.current.last_updated"))} AS last_updated,
+         {_text(_j(_W, "$.location.localtime"))} AS localtime,
+         {_text(_j(_W, "$.current.last_updated"))} AS last_updated,
          {_dbl(_j(_W, "$.current.temp_c"))} AS temp_c, {_dbl(_j(_W, "$.current.wind_mph"))} AS wind_mph,
          {_int(_j(_W, "$.current.wind_degree"), "BIGINT")} AS wind_degree,
-         {_str(_j(_W, "$.current.wind_dir"))} AS wind_dir,
+         {_text(_j(_W, "$.current.wind_dir"))} AS wind_dir,
          {_int(_j(_W, "$.current.humidity"), "BIGINT")} AS humidity,
          {_int(_j(_W, "$.current.cloud"), "BIGINT")} AS cloud,
          {_dbl(_j(_W, "$.current.feelslike_c"))} AS feelslike_c,
          {_dbl(_j(_W, "$.current.heatindex_c"))} AS heatindex_c,
-         {_str(_j(_W, "$.current.condition.text"))} AS weather_condition
+         {_text(_j(_W, "$.current.condition.text"))} AS weather_condition
   FROM (SELECT seq, enqueued_at, TRY_CAST(t AS JSON) AS j FROM wt_msgs
         WHERE {_usable("t", "location")})
 ),

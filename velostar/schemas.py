@@ -1,9 +1,10 @@
 """Declared schemas of the landed payloads and of the star tables.
 
 Payload schemas are all-nullable and applied on read, so fields a feed
-omits become null and fields it adds are ignored.  Station flags are
-declared as text because some networks spell them ``1``/``0`` instead of
-``true``/``false``; ``functions.flags`` turns both spellings into booleans.
+omits become null and fields it adds are ignored.  A text field would take
+a number or an object as text too, so text and flags of the hub messages are
+declared as VARIANT, which keeps their JSON type: ``functions.payload.json_text``
+reads the text, ``functions.flags`` both spellings of a flag.
 """
 
 from pyspark.sql import types as T
@@ -50,21 +51,21 @@ CATALOG_SCHEMA = T.StructType([
 ])
 
 STATION_EXTRA_SCHEMA = T.StructType([
-    T.StructField("uid", T.StringType()),
+    T.StructField("uid", T.VariantType()),
     T.StructField("number", T.IntegerType()),
-    T.StructField("renting", T.StringType()),
-    T.StructField("returning", T.StringType()),
+    T.StructField("renting", T.VariantType()),
+    T.StructField("returning", T.VariantType()),
     T.StructField("last_updated", T.LongType()),
-    T.StructField("address", T.StringType()),
+    T.StructField("address", T.VariantType()),
     T.StructField("slots", T.IntegerType()),
     T.StructField("normal_bikes", T.IntegerType()),
     T.StructField("ebikes", T.IntegerType()),
-    T.StructField("has_ebikes", T.StringType()),
+    T.StructField("has_ebikes", T.VariantType()),
 ])
 
 STATION_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("name", T.StringType()),
+    T.StructField("id", T.VariantType()),
+    T.StructField("name", T.VariantType()),
     T.StructField("latitude", T.DoubleType()),
     T.StructField("longitude", T.DoubleType()),
     T.StructField("timestamp", T.StringType()),
@@ -75,11 +76,11 @@ STATION_SCHEMA = T.StructType([
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("network", T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("name", T.StringType()),
+        T.StructField("id", T.VariantType()),
+        T.StructField("name", T.VariantType()),
         T.StructField("location", T.StructType([
-            T.StructField("city", T.StringType()),
-            T.StructField("country", T.StringType()),
+            T.StructField("city", T.VariantType()),
+            T.StructField("country", T.VariantType()),
         ])),
         T.StructField("company", T.ArrayType(T.StringType())),
         T.StructField("stations", T.ArrayType(STATION_SCHEMA)),
@@ -88,21 +89,21 @@ SNAPSHOT_SCHEMA = T.StructType([
 
 OBSERVATION_SCHEMA = T.StructType([
     T.StructField("location", T.StructType([
-        T.StructField("name", T.StringType()),
-        T.StructField("country", T.StringType()),
+        T.StructField("name", T.VariantType()),
+        T.StructField("country", T.VariantType()),
         T.StructField("lat", T.DoubleType()),
         T.StructField("lon", T.DoubleType()),
         T.StructField("localtime_epoch", T.LongType()),
-        T.StructField("localtime", T.StringType()),
+        T.StructField("localtime", T.VariantType()),
     ])),
     T.StructField("current", T.StructType([
         T.StructField("last_updated_epoch", T.LongType()),
-        T.StructField("last_updated", T.StringType()),
+        T.StructField("last_updated", T.VariantType()),
         T.StructField("temp_c", T.DoubleType()),
-        T.StructField("condition", T.StructType([T.StructField("text", T.StringType())])),
+        T.StructField("condition", T.StructType([T.StructField("text", T.VariantType())])),
         T.StructField("wind_mph", T.DoubleType()),
         T.StructField("wind_degree", T.LongType()),
-        T.StructField("wind_dir", T.StringType()),
+        T.StructField("wind_dir", T.VariantType()),
         T.StructField("humidity", T.LongType()),
         T.StructField("cloud", T.LongType()),
         T.StructField("feelslike_c", T.DoubleType()),
