@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.landed import table_path
-from .repeats import replace_texts
 
 
 @dataclass(frozen=True)
@@ -98,33 +97,39 @@ def find(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``(blob, rule, kind, start, end)`` for texts ``(blob, text, due)``; ``due`` names the rules to apply.
 
     Offsets count code points; matches of a rule don't overlap and are taken from the left.
+    Rows may repeat.
     """
     hits = F.array(*[F.when(F.array_contains("due", r.name) & F.col("text").rlike(r.pattern), _matches(r)) for r in rules])
-    so_far = Window.partitionBy("blob", "rule").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("blob", "rule", "copy").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        texts.select("blob", F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("hit"))
-        .select("blob", "hit.kind", "hit.rule", "hit.least", F.posexplode("hit.parts").alias("pos", "part"))
+        texts.select("blob", F.monotonically_increasing_id().alias("copy"), F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("hit"))
+        .select("blob", "copy", "hit.kind", "hit.rule", "hit.least", F.posexplode("hit.parts").alias("pos", "part"))
         .withColumn("end", F.sum(F.col("part.gap") + F.coalesce("part.size", F.lit(0))).over(so_far).cast("int"))
         .filter(F.col("part.judged") >= F.col("least"))
         .select("blob", "rule", "kind", (F.col("end") - F.col("part.size")).alias("start"), "end")
     )
 
 
+def _place() -> list[Column]:
+    """The id and the content's hash: rows with equal ones hold the same text, also where an id is null or repeated."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("place"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob")]
+
+
 def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Bring the ledger up to date with ``docs`` and return ``(doc_id, blob, spans)`` for every document.
 
     ``spans`` is an array of ``(start, order, kind, end)`` in that order, null without
-    findings.  A null text counts as empty.  Findings are stored before the pairs
+    findings.  A null text counts as empty; a repeated row has a row for each time it
+    stands there.  Findings are stored before the pairs
     are marked as scanned, so a scan that broke off is made good by the next.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    versions = docs.select("doc_id", F.sha2("text", 256).alias("blob"))
+    versions = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *_place())
     seen = _read(spark, f"{ledger}/scanned", SCANNED).groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("rules"))
     due = F.array_except(F.array(*[F.lit(r.name) for r in rules]), F.coalesce("rules", F.array().cast("array<string>")))
-    unseen = versions.groupBy("blob").agg(F.min("doc_id").alias("doc_id")).join(seen, "blob", "left").select("doc_id", "blob", due.alias("due"))
+    unseen = versions.groupBy("blob").agg(F.min("place").alias("place")).join(seen, "blob", "left").select("place", "blob", due.alias("due"))
     unseen = unseen.filter(F.size("due") > 0).checkpoint()
-    find(docs.join(unseen, "doc_id"), rules).write.mode("append").parquet(f"{ledger}/findings")
+    find(docs.select(*_place(), "text").join(unseen, ["place", "blob"]), rules).write.mode("append").parquet(f"{ledger}/findings")
     unseen.select("blob", F.col("due").alias("rules")).write.mode("append").parquet(f"{ledger}/scanned")
 
     order = F.element_at(F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.name), F.lit(i))]), F.col("rule"))
@@ -150,22 +155,29 @@ def span_digests(docs: DataFrame, ledger: str) -> DataFrame:
 
 
 def without_secrets(docs: DataFrame, ledger: str, mark: str = "[secret]") -> DataFrame:
-    """The documents with each secret replaced by ``mark`` and ``n_chars`` set anew; other columns stay."""
-    spans = scan(docs, ledger).filter(F.col("spans").isNotNull()).select("doc_id", F.explode("spans").alias("span"))
-    before = Window.partitionBy("doc_id").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    """The documents with each secret replaced by ``mark`` and ``n_chars`` set anew; other columns and repeated rows stay."""
+    found = scan(docs, ledger).filter(F.col("spans").isNotNull()).select(F.coalesce("doc_id", F.lit(-1)).alias("place"), "blob", "spans")
+    spans = found.dropDuplicates(["place", "blob"]).select("place", "blob", F.explode("spans").alias("span"))
+    before = Window.partitionBy("place", "blob").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     done = F.coalesce(F.max("span.end").over(before), F.lit(0))
-    spans = spans.select("doc_id", F.struct("span.start", "span.end", done.alias("done")).alias("cut"))
-    cuts = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list("cut")).alias("cuts"), F.max("cut.end").alias("last"))
-    text = F.col("text")
+    spans = spans.select("place", "blob", F.struct("span.start", "span.end", done.alias("done")).alias("cut"))
+    cuts = spans.groupBy("place", "blob").agg(F.array_sort(F.collect_list("cut")).alias("cuts"), F.max("cut.end").alias("last"))
+    text = F.col("old.text")
 
     def part(cut: Column) -> Column:
         """The text since the cuts before this one, and the mark; a cut that overlaps one before it adds nothing."""
         kept = F.concat(F.substring(text, cut["done"] + 1, cut["start"] - cut["done"]), F.lit(mark))
         return F.when(cut["start"] >= cut["done"], kept).otherwise("")
 
-    rest = F.substring(text, F.col("last") + 1, F.length(text))
-    marked = docs.select(F.col("doc_id").cast("long"), "text").join(cuts, "doc_id")
-    return replace_texts(docs, marked.select("doc_id", F.concat(F.array_join(F.transform("cuts", part), ""), rest).alias("text")))
+    masked = F.concat(F.array_join(F.transform("cuts", part), ""), F.substring(text, F.col("last") + 1, F.length(text)))
+    rows = docs.select(*_place(), F.struct("*").alias("old")).join(cuts, ["place", "blob"], "left").select("old", masked.alias("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.length("masked")}
+
+    def column(name: str) -> Column:
+        old = F.col("old")[name]
+        return (F.coalesce(changed[name].cast(docs.schema[name].dataType), old) if name in changed else old).alias(name)
+
+    return rows.select(*map(column, docs.columns))
 
 
 def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:

@@ -100,6 +100,9 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 1500, batch: i
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in own])])
         terms = np.concatenate(own)
         error = machine.score(terms, bounds) - labels[chosen]
+        machine.bias -= rate * error.mean()
+        if not len(terms):
+            continue
         vectors, each = machine.factors[terms], np.repeat(error, np.diff(bounds))
         slope_v = each[:, None] * (np.repeat(_sums(vectors, bounds), np.diff(bounds), axis=0) - vectors)
         distinct, place = np.unique(terms, return_inverse=True)
@@ -109,7 +112,6 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = 1500, batch: i
             total = total / batch + decay * values[distinct]
             seen[distinct] += total**2
             values[distinct] -= rate * total / np.sqrt(seen[distinct])
-        machine.bias -= rate * error.mean()
     return machine
 
 
@@ -130,7 +132,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Fact
     usable = labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     # Broadcast: no more than `most` pairs of numbers.
-    found = docs.join(F.broadcast(sample), "doc_id").select("toxic", "text").mapInArrow(run, "toxic int, terms array<int>").toArrow()
+    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text").mapInArrow(run, "toxic int, terms array<int>").toArrow()
     lists = found["terms"].combine_chunks()
     flat, offsets = (lists.flatten().to_numpy(), lists.offsets.to_numpy()) if len(lists) else (np.zeros(0, np.int64), np.zeros(1, np.int64))
     flat, order = flat.astype(np.int64), np.lexsort((np.diff(offsets), np.add.reduceat(np.append(flat, 0), offsets[:-1]) if len(lists) else []))
@@ -165,7 +167,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that are not rejected as toxic."""
+    """The documents that are not rejected as toxic, with all their columns and repeated rows."""
     machine = learn(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    rejected = score(docs, machine).filter("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    shared = spark.sparkContext.broadcast((machine.bias, machine.weights.astype(np.float32), machine.factors.astype(np.float32)))
+
+    @F.arrow_udf("boolean")
+    def accepted(texts: pa.Array) -> pa.Array:
+        own = FactorizationMachine(*shared.value)
+        return pa.array(np.concatenate([np.zeros(0), *(own.score(terms, bounds) for _, terms, bounds in text_terms(texts))]) < REJECT_FROM)
+
+    return docs.filter(accepted("text"))
