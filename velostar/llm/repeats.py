@@ -176,6 +176,11 @@ def _windows(length: int, blocks: Blocks):
     return run
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """Ids and texts.  All joins by id start from these rows, so that Spark can shuffle them once for several."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+
+
 def repeated_windows(docs: DataFrame, length: int = 400, blocks: Blocks = text_blocks, most_words: int | None = None) -> DataFrame:
     """``(doc_id, runs)``: the starts of all windows of ``length`` bytes that also start anywhere else.
 
@@ -188,10 +193,11 @@ def repeated_windows(docs: DataFrame, length: int = 400, blocks: Blocks = text_b
     if length < 3:
         raise ValueError("windows of three bytes or more")
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").filter(F.octet_length("text") >= length)
+    texts = _texts(docs)
     same_prefix, same_whole = Window.partitionBy("prefix"), Window.partitionBy("prefix", "whole")
     runs = (
-        texts.mapInArrow(_runs(length, blocks, most_words), RUNS)
+        texts.filter(F.octet_length("text") >= length)
+        .mapInArrow(_runs(length, blocks, most_words), RUNS)
         .withColumn("sharing", F.count("*").over(same_prefix))
         .filter("sharing > 1")
         .withColumn("alike", F.count("*").over(same_whole))
@@ -234,26 +240,27 @@ def _each_text(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray,
             yield data[a:b], _covered(b - a, own, length) if own is not None else np.zeros(b - a, bool)
 
 
-DIGESTS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+DIGESTS = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 
 
 def removal_digests(docs: DataFrame, length: int = 400) -> DataFrame:
-    """One row per document: how many bytes repeated strings cover, in how many spans, and a digest of the rest.
+    """One row per document: how many bytes repeated strings cover, in how many spans, a digest of the rest, and the rest.
 
-    A null text counts as empty.
+    A null text counts as empty.  The digest is of the bytes left; ``kept_text`` leaves out
+    characters of which only some bytes are.  Rows without an id are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                (len(data), int(gone.sum()), int(np.diff(gone.astype(np.int8), prepend=0).clip(0).sum()), hashlib.sha256(data[~gone].tobytes()).hexdigest())
-                for data, gone in _each_text(batch, length)
-            ]
-            columns = [pa.array(c) for c in zip(*rows, strict=True)] if rows else [pa.array([], k) for k in (*[pa.int64()] * 3, pa.string())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(repeated_windows(docs, length), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(run, DIGESTS)
+            rows = []
+            for data, gone in _each_text(batch, length):
+                kept = data[~gone].tobytes()
+                spans = int(np.diff(gone.astype(np.int8), prepend=0).clip(0).sum())
+                rows.append((len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+            columns = [pa.array(c) for c in zip(*rows, strict=True)] if rows else [pa.array([], k) for k in (*[pa.int64()] * 3, *[pa.string()] * 2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+
+    return _texts(docs).join(repeated_windows(docs, length), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(run, DIGESTS)
 
 
 def _passage_bytes(data: np.ndarray, runs: pa.Array, length: int) -> np.ndarray:
