@@ -116,7 +116,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     Each cell also holds the document after its last one, as a guest, so that
     the next text is found without sorting the whole table in one place.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
     docs = docs.withColumn("cell", F.floor(F.col("doc_id") / CELL_IDS))
     starts = _cell_starts(docs.select("doc_id", "cell"))
     settings = docs.sparkSession.conf
@@ -124,7 +124,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     own, guest = F.struct("cell", F.lit(False).alias("guest")), F.struct(F.col("before").alias("cell"), F.lit(True).alias("guest"))
     places = F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, guest))
     placed = docs.join(starts, "doc_id", "left").select("doc_id", "text", F.explode(places).alias("place"))
-    placed = placed.select("place.cell", "place.guest", "doc_id", "text").repartition(partitions, "cell")
+    # Without null keys both uses of these rows have the same plan, so Spark shuffles the texts once for both.
+    placed = placed.select("place.cell", "place.guest", "doc_id", "text").filter("cell is not null and guest is not null").repartition(partitions, "cell")
     in_order = Window.partitionBy("cell").orderBy("guest", "doc_id")
     return placed.withColumn("next_text", F.lead("text").over(in_order))
 
@@ -133,7 +134,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint every text, an edited version of it and its neighbour, and compare them.
 
     The edited text ends in the beginning of the next document's text instead of
-    its own last quarter.  A null text counts as empty.  Document ids must be unique.
+    its own last quarter.  A null text counts as empty.  Document ids must be unique;
+    rows without one are left out.
     """
     rows = with_next(docs)
     size = F.length("text")
