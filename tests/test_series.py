@@ -157,3 +157,15 @@ def test_asof_matches_brute_force(spark):
             assert r.temp_c is None and r.weather_at is None
         else:
             assert r.weather_at == best[0] and r.temp_c == best[3]
+
+
+def test_a_series_is_shuffled_once(spark):
+    """Beside the rows themselves only summaries of them are exchanged, and nothing is joined."""
+    facts = _facts(spark)
+    for result in (usage.station_change_detection(facts), fill_forward(facts, ["station_id"], ["timestamp_id"], "free_bikes", "last")):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        per_bucket = [line for line in plan.splitlines() if "Exchange hashpartitioning(station_id" in line and "_bucket" in line]
+        # One for the rows, one for the partial summaries of their buckets.
+        assert len(per_bucket) == 2 and "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan

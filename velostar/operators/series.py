@@ -2,9 +2,10 @@
 
 A window partitioned by the series key alone puts a whole series into one
 task; one busy station or network can then dominate a stage.  These
-helpers partition by (key, time bucket) instead - by default one UTC day -
-and carry state across bucket borders through a small per-bucket summary
-(one row per key and bucket), joined back on the same partitioning:
+helpers partition by (key, time bucket) instead - by default one UTC day.
+What a bucket must know of those before it is a small summary, one row per key and
+bucket.  It is put into the bucket as a guest row ahead of its own rows, so the window
+sees it, no join is needed, and the rows are shuffled once:
 
 * ``previous_row`` / ``next_row`` - the neighbouring row of the series (lag / lead)
 * ``fill_forward`` / ``fill_backward`` - the last (next) non-null value of a
@@ -15,7 +16,7 @@ They give the same results as an un-bucketed window over the whole series.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
@@ -30,11 +31,21 @@ def _cols(order: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _join_back(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    on = [*keys, "_bucket"]
-    cond = [df[k].eqNullSafe(summary[k]) for k in on]
-    joined = df.join(summary, cond, "left")
-    return joined.drop(*[summary[k] for k in on])
+def _buckets(keys: list[str], reverse: bool) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(F.col("_bucket").desc() if reverse else F.col("_bucket"))
+
+
+def _with_guests(df: DataFrame, keys: list[str], edge: Column, carried: Column) -> DataFrame:
+    """``df`` and, for each bucket that has something to learn from those before it, a row with only ``_carry``."""
+    edges = df.groupBy(*keys, "_bucket").agg(edge.alias("_edge"))
+    guests = edges.select(*keys, "_bucket", carried.alias("_carry"))
+    return df.unionByName(guests.where(F.col("_carry").isNotNull()), allowMissingColumns=True)
+
+
+def _in_bucket(keys: list[str], order_cols: list[Column], reverse: bool) -> WindowSpec:
+    """The rows of a bucket in order, its guest first."""
+    sort = [c.desc() for c in order_cols] if reverse else [c.asc() for c in order_cols]
+    return Window.partitionBy(*keys, "_bucket").orderBy(F.col("_carry").isNull(), *sort)
 
 
 def previous_row(df: DataFrame, keys: list[str], order: list, cols: list[str],
@@ -46,18 +57,12 @@ def previous_row(df: DataFrame, keys: list[str], order: list, cols: list[str],
     rows within a key totally; its first column is a timestamp.
     """
     order_cols = _cols(order)
-    sort = [c.desc() for c in order_cols] if reverse else [c.asc() for c in order_cols]
     row = F.struct(*[F.col(c) for c in cols])
-    df = df.withColumn("_bucket", _bucket(order_cols[0], bucket_seconds))
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*sort)
-    df = df.withColumn("_inner", F.lag(row).over(w))
     edge = F.min_by(row, F.struct(*order_cols)) if reverse else F.max_by(row, F.struct(*order_cols))
-    edges = df.groupBy(*keys, "_bucket").agg(edge.alias("_edge"))
-    bw = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc() if reverse else F.col("_bucket"))
-    carried = edges.select(*keys, "_bucket", F.lag("_edge").over(bw).alias("_carry"))
-    out_df = _join_back(df, carried, keys)
-    return (out_df.withColumn(out, F.coalesce(F.col("_inner"), F.col("_carry")))
-            .drop("_inner", "_carry", "_bucket"))
+    df = df.withColumn("_bucket", _bucket(order_cols[0], bucket_seconds))
+    met = _with_guests(df, keys, edge, F.lag("_edge").over(_buckets(keys, reverse)))
+    before = F.lag(F.coalesce(F.col("_carry"), row)).over(_in_bucket(keys, order_cols, reverse))
+    return met.withColumn(out, before).where(F.col("_carry").isNull()).drop("_carry", "_bucket")
 
 
 def next_row(df: DataFrame, keys: list[str], order: list, cols: list[str],
@@ -72,21 +77,14 @@ def fill_forward(df: DataFrame, keys: list[str], order: list, value: str, out: s
     With ``reverse`` the first non-null value at or after each row is taken.
     """
     order_cols = _cols(order)
-    sort = [c.desc() for c in order_cols] if reverse else [c.asc() for c in order_cols]
-    df = df.withColumn("_bucket", _bucket(order_cols[0], bucket_seconds))
-    w = (Window.partitionBy(*keys, "_bucket").orderBy(*sort)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = df.withColumn("_inner", F.last(F.col(value), ignorenulls=True).over(w))
     present = F.when(F.col(value).isNotNull(), F.struct(*order_cols))
     edge = F.min_by(F.col(value), present) if reverse else F.max_by(F.col(value), present)
-    edges = df.groupBy(*keys, "_bucket").agg(edge.alias("_edge"))
-    bw = (Window.partitionBy(*keys)
-          .orderBy(F.col("_bucket").desc() if reverse else F.col("_bucket"))
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carried = edges.select(*keys, "_bucket", F.last("_edge", ignorenulls=True).over(bw).alias("_carry"))
-    out_df = _join_back(df, carried, keys)
-    return (out_df.withColumn(out, F.coalesce(F.col("_inner"), F.col("_carry")))
-            .drop("_inner", "_carry", "_bucket"))
+    df = df.withColumn("_bucket", _bucket(order_cols[0], bucket_seconds))
+    before = _buckets(keys, reverse).rowsBetween(Window.unboundedPreceding, -1)
+    met = _with_guests(df, keys, edge, F.last("_edge", ignorenulls=True).over(before))
+    so_far = _in_bucket(keys, order_cols, reverse).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = F.last(F.coalesce("_carry", value), ignorenulls=True).over(so_far)
+    return met.withColumn(out, filled).where(F.col("_carry").isNull()).drop("_carry", "_bucket")
 
 
 def fill_backward(df: DataFrame, keys: list[str], order: list, value: str, out: str,
