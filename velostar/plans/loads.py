@@ -25,6 +25,7 @@ from ..operators.common import latest_per_key
 from ..operators.weather_join import with_city_weather
 from ..session import work_dir
 from ..sources import handoff, jdbc, landed
+from ..versions import StarVersions
 from ..warehouse import Warehouse
 from .inputs import Inputs
 
@@ -388,3 +389,13 @@ def star_schema_jdbc_export(spark: SparkSession, data_dir: str, target: jdbc.Jdb
     wh = wh or load_weather(spark, data_dir, load_stations(spark, data_dir))
     wh.replace("export_rejects", export_star_schema(wh, target))
     return profile_database(spark, target, wh.read("export_rejects"))
+
+
+def star_version_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load all feeds date by date into versions of the star tables, and tell what each version changed.
+
+    Dates that ``root`` already holds are not loaded again; by default a new history is started.
+    """
+    history = StarVersions(spark, root or work_dir(spark, "versions"))
+    history.load(*[landed.read(spark, data_dir, name) for name in ("network_catalog", "station_feed", "weather_feed")])
+    return history.history()
