@@ -34,6 +34,16 @@ POLL_LOG_SCHEMA = T.StructType([
     T.StructField("latency_ms", T.IntegerType()),
 ])
 
+DOCK_EVENTS_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("occurred_at", T.TimestampType()),
+    T.StructField("network_id", T.StringType()),
+    T.StructField("station_id", T.StringType()),
+    T.StructField("bike_id", T.LongType()),
+    T.StructField("is_return", T.BooleanType()),
+])
+
 # --- JSON payloads -------------------------------------------------------------
 
 CATALOG_SCHEMA = T.StructType([

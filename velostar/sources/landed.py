@@ -4,6 +4,8 @@
 * ``network_weather`` - caller-supplied link from a network to its weather place and time zone
 * ``station_feed`` / ``weather_feed`` - one row per message on the two hubs
 * ``poll_log`` - one row per HTTP request of the two fetchers
+* ``dock_events`` - one row per bike taken out of a dock or put back
+* ``weather_places`` - the places that the weather feed reports, with their time zone
 
 Each is stored as Parquet named ``<table>.parquet`` inside a data folder.
 """
@@ -19,6 +21,7 @@ STREAM_SCHEMAS = {
     "weather_feed": schemas.FEED_SCHEMA,
     "poll_log": schemas.POLL_LOG_SCHEMA,
     "network_catalog": schemas.CATALOG_TABLE_SCHEMA,
+    "dock_events": schemas.DOCK_EVENTS_SCHEMA,
 }
 
 
