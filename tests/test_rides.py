@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from velostar import schemas
-from velostar.operators import trips, weather_series
+from velostar.operators import ride_demand, trips, weather_series
 from velostar.plans import loads, rides
 
 START = dt.datetime(2026, 3, 6)
@@ -136,3 +136,34 @@ def test_the_lag_of_the_weather_is_found(spark):
         apart = np.concatenate([np.array(g) - np.mean(g, axis=0) for g in groups.values()])
         assert row.hours_temp == len(apart) and abs(row.corr_temp - np.corrcoef(apart.T)[0, 1]) < 1e-9
         assert row.hours_humidity == hours - lag and row.corr_humidity is None
+
+
+def test_ride_forecasts_beat_the_plain_mean(spark, data_root):
+    """Squared errors of forecasts from the last seven midnights, against each network's mean for the hour of day."""
+    folder = f"{data_root}/sf0.1"
+    events = {r.event_id: (r.network_id, r.occurred_at) for r in spark.read.parquet(f"{folder}/dock_events.parquet").where("not is_return").collect()}
+    first, last = min(t for _, t in events.values()).date(), max(t for _, t in events.values()).date()
+    started = defaultdict(int)
+    for network, at in events.values():
+        started[network, at.replace(minute=0, second=0, microsecond=0)] += 1
+    error = plain = 0.0
+    for back in range(7):
+        midnight = dt.datetime.combine(last - dt.timedelta(days=back), dt.time())
+        days = (midnight.date() - first).days
+        got = rides.ride_demand_forecast(spark, folder, midnight).collect()
+        assert len(got) == 24 * len({n for n, t in events.values() if t < midnight})
+        for r in got:
+            actual = started[r.network_id, r.hour_start]
+            error += (r.expected_rides - actual) ** 2
+            plain += (sum(started[r.network_id, r.hour_start - dt.timedelta(days=d)] for d in range(1, days + 1)) / days - actual) ** 2
+    assert error < 0.5 * plain
+
+
+def test_ride_forecasts_of_little_history(spark):
+    events = [(1, START, START, "a", "s", 1, False), (1, START, START, "a", "s", 1, False), (2, START, START + dt.timedelta(hours=1), "b", "s", 1, True)]
+    zones = spark.createDataFrame([("a", "No/Zone")], "network_id string, tz_name string")
+    loads.new_warehouse(spark)
+    got = ride_demand.ride_demand_forecast(spark.createDataFrame(events, schemas.DOCK_EVENTS_SCHEMA), zones, hours=3).orderBy("hour_start").collect()
+    assert [(r.network_id, r.hour_start) for r in got] == [("a", START + dt.timedelta(hours=h)) for h in (2, 3, 4)]
+    assert all(0 < r.expected_rides < 1 for r in got)
+    assert ride_demand.ride_demand_forecast(spark.createDataFrame([], schemas.DOCK_EVENTS_SCHEMA), zones).count() == 0

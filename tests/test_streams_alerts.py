@@ -49,6 +49,9 @@ def test_forecast_reports_held_out_hours(spark, sf01):
     acc = forecast.forecast_accuracy(fc).first()
     assert acc.forecasts > 0
     assert fc.where("forecast < 0").count() == 0
+    # Every station is forecast from its latest hour, most of them beyond the last reading.
+    assert fc.where("actual is null").select("station_id").distinct().count() > 100
+    assert fc.groupBy("station_id").agg(F.max("origin_hour")).count() == reports.station_facts(spark, sf01).where("free_bikes is not null").select("station_id").distinct().count()
     # Not worse than persistence by more than a few percent on unseen hours.
     assert acc.mae <= acc.persistence_mae * 1.10
 

@@ -12,7 +12,8 @@ an hourly series per station:
 
 The last ``holdout_hours`` of the series are held out: the model is fitted
 on earlier origins and every forecast is reported with the actual value, so
-accuracy on unseen hours is measurable against persistence.
+accuracy on unseen hours is measurable against persistence.  The latest hour
+of each station is forecast too; what happens then is not known yet.
 """
 
 from __future__ import annotations
@@ -46,18 +47,23 @@ def _examples(hourly: DataFrame, horizon_hours: int) -> DataFrame:
                            F.col("free_now").alias("actual"))
     origins = hourly.withColumn("target_hour",
                                 F.col("hour_start") + F.expr(f"INTERVAL {horizon_hours} HOURS"))
-    return origins.join(target, ["station_id", "target_hour"])
+    latest = hourly.groupBy("station_id").agg(F.max("hour_start").alias("latest"))
+    known = origins.join(target, ["station_id", "target_hour"], "left").join(latest, "station_id")
+    return known.where(F.col("actual").isNotNull() | (F.col("hour_start") == F.col("latest"))).drop("latest")
 
 
 def free_bikes_forecast(asof: DataFrame, horizon_hours: int = 3, holdout_hours: int = 48) -> DataFrame:
-    """Forecasts for every held-out origin hour, with the persistence value and the actual."""
+    """Forecasts for every held-out origin hour and each station's latest one, with the persistence value and the actual.
+
+    ``actual`` is null where the forecast hour has no reading yet.
+    """
     # The regression makes several passes over its input: materialise the
     # hourly series once instead of re-parsing the feeds on every pass.
     hourly = hourly_series(asof).checkpoint()
     examples = _examples(hourly, horizon_hours)
-    end = examples.select(F.max("target_hour")).scalar()
+    end = examples.select(F.max(F.when(F.col("actual").isNotNull(), F.col("target_hour")))).scalar()
     cutoff = end - F.expr(f"INTERVAL {holdout_hours} HOURS")
-    is_train = F.col("target_hour") <= cutoff
+    is_train = F.coalesce(F.col("actual").isNotNull() & (F.col("target_hour") <= cutoff), F.lit(False))
     hour = F.hour(utc_clock(F.col("target_hour")))
     profile = (examples.where(is_train).groupBy("station_id", hour.alias("hod"))
                .agg(F.avg("actual").alias("profile")))
@@ -89,7 +95,7 @@ def free_bikes_forecast(asof: DataFrame, horizon_hours: int = 3, holdout_hours:
 
 def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
     """Mean absolute error of the forecasts and of persistence over the held-out hours."""
-    return forecasts.agg(
+    return forecasts.where(F.col("actual").isNotNull()).agg(
         F.count(F.lit(1)).alias("forecasts"),
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
         F.avg(F.abs(F.col("free_bikes_now") - F.col("actual"))).alias("persistence_mae"))

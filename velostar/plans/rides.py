@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import trips, weather_series
+from ..operators import ride_demand, trips, weather_series
 from ..session import checkpoint_root
 from ..sources import landed
 from ..streaming.runner import foreach_batch, run_available
@@ -82,6 +82,13 @@ def ride_weather_effect(spark: SparkSession, data_dir: str, warehouse: Warehouse
                                               i.network_weather, i.table("weather_places"))
 
 
+def ride_demand_forecast(spark: SparkSession, data_dir: str, start=None, hours: int = 24) -> DataFrame:
+    """Rides that will start in each network in every hour of the day after the last event, or from ``start`` on."""
+    checkpoint_root(spark)
+    return ride_demand.ride_demand_forecast(landed.read(spark, data_dir, "dock_events"), landed.read(spark, data_dir, "network_weather"),
+                                            F.lit(start).cast("timestamp") if start is not None else None, hours)
+
+
 def overdue_bike_alerts(spark: SparkSession, folder: str, wh: Warehouse, max_hours: float = 24) -> DataFrame:
     """Follow the dock events as a stream and keep the table of bikes that are overdue.
 
