@@ -15,7 +15,9 @@ ALPHABETS = ("ab  eetthh\n\té日🎉1▁.,", "aetionsr", "ab  é'st\n\t\xa0　
 
 def texts(count: int = 400) -> list[str]:
     rng = random.Random(1)
-    odd = ["", " ", "  ", " a  b ", "a\n\nb\t c", "▁x ▁", "<s> </s><0x41>", "a" * 3000, "it's  \n\n x", "<|endoftext|> a"]
+    # Two words made to have one hash modulo 2**64, whatever its base.
+    twins = ["".join("ab"[(i.bit_count() + turn) % 2] for i in range(2048)) for turn in (0, 1)]
+    odd = [*twins, "", " ", "  ", " a  b ", "a\n\nb\t c", "▁x ▁", "<s> </s><0x41>", "a" * 3000, "it's  \n\n x", "<|endoftext|> a"]
     return odd + ["".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(1, 80))) for _ in range(count)]
 
 
@@ -47,9 +49,9 @@ def test_segments_encode_like_whole_texts():
 
     vocabulary = packing.read_vocabulary()
     library = Tokenizer.from_str(vocabulary)
-    library.encode_special_tokens = True
     expected = [e.ids for e in library.encode_batch(texts(), add_special_tokens=False)]
-    assert rows_of(packing._encoder(vocabulary), pa.array(texts())) == expected
+    found = [ids.tolist() for _, run in packing.token_ids(vocabulary, pa.array(texts())) for ids in run]
+    assert found == expected and any(library.token_to_id("<|endoftext|>") in ids for ids in expected)
 
 
 def test_every_token_is_packed_once(spark):

@@ -13,6 +13,7 @@ shuffled; what is left in the pool at a batch's end waits for the next batch.
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,6 +160,29 @@ def _encoder(vocabulary: str) -> SegmentEncoder:
     return SegmentEncoder(cuts, encode)
 
 
+@lru_cache(maxsize=2)
+def _marks(vocabulary: str):
+    """The tokenizer as it is, and a pattern for the tokens that it finds as a whole before it looks at words."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    return tokenizer, "|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+
+
+def token_ids(vocabulary: str, texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Yield ``(first row, ids of each text)`` for runs of texts; the ids are those of the tokenizer without special tokens added.
+
+    The few texts that hold a mark such as that for the end of a text are encoded in one go.
+    """
+    tokenizer, marks = _marks(vocabulary)
+    marked = pc.match_substring_regex(texts.fill_null(""), marks).to_numpy(zero_copy_only=False) if marks else np.zeros(len(texts), bool)
+    for first, ids, offsets in _encoder(vocabulary).blocks(texts):
+        yield first, [
+            np.array(tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, np.uint32) if marked[row] else ids[a:b]
+            for row, a, b in zip(range(first, first + len(offsets) - 1), offsets[:-1], offsets[1:], strict=True)
+        ]
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The tokenizer file; by default the one in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE), encoding="utf-8") as file:
@@ -177,7 +202,7 @@ def pack_documents(df: DataFrame, vocabulary: str, limits: Limits = Limits(), en
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = _encoder(vocabulary), Packer(limits, TaskContext.get().partitionId() << 40)
+        packer = Packer(limits, TaskContext.get().partitionId() << 40)
 
         def table(pieces: list[Piece]) -> pa.RecordBatch:
             rows = [
@@ -189,11 +214,8 @@ def pack_documents(df: DataFrame, vocabulary: str, limits: Limits = Limits(), en
 
         for batch in batches:
             keys = batch.column(0).to_pylist()
-            for first, ids, offsets in encoder.blocks(batch.column(1)):
-                examples = [
-                    Example(keys[first + i], np.append(ids[a:b], np.uint32(end_id)).astype("<u4"))
-                    for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True))
-                ]
+            for first, found in token_ids(vocabulary, batch.column(1)):
+                examples = [Example(keys[first + i], np.append(ids, np.uint32(end_id)).astype("<u4")) for i, ids in enumerate(found)]
                 yield table(list(packer.pack(examples)))
         yield table(list(packer.pack([], last=True)))
 

@@ -8,16 +8,39 @@ Python worker, and the ids of a text are put together from its segments.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from .text_arrays import span_hashes, text_blocks
+from .text_arrays import mix, span_hashes, text_blocks
+
+#: A prime and a base for a second hash of segments: strings made to agree modulo 2**64 differ modulo a prime.
+PRIME = np.uint64((1 << 31) - 1)
+PRIME_BASE = 1_103_515_245
 
 #: Distinct segments a worker remembers before it starts afresh; bounds its memory.
 REMEMBERED = 600_000
 
 
+@lru_cache(maxsize=4)
+def _prime_powers(size: int, base: int) -> np.ndarray:
+    """``base ** i`` modulo ``PRIME`` for ``i < size``, a power of two."""
+    out = np.ones(1, np.uint64)
+    while len(out) < size:
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), int(PRIME))) % PRIME])
+    return out
+
+
+def segment_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit name for each segment's bytes, from two unlike hashes."""
+    size = 1 << len(data).bit_length()
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _prime_powers(size, PRIME_BASE)[: len(data)] % PRIME, out=sums[1:])
+    back = _prime_powers(size, pow(PRIME_BASE, -1, int(PRIME)))[starts]
+    return span_hashes(data, starts, ends) ^ mix((sums[ends] - sums[starts]) % PRIME * back % PRIME)
+
+
 class SegmentEncoder:
     """Ids of text columns.
 
@@ -41,7 +64,7 @@ class SegmentEncoder:
         self.ends = np.zeros(1, np.int64)
 
     def _slots(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        hashes, first, inverse = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        hashes, first, inverse = np.unique(segment_names(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.slots) + len(hashes) > self.remembered:
             self._forget()
         keys = hashes.tolist()
