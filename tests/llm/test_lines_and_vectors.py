@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from velostar.llm import centroids, shared_lines, whitening
+from velostar.llm import centroids, shared_lines, vector_links, whitening
 from velostar.llm.bidiagonal import singular_directions
 from velostar.llm.cuckoo import CuckooFilter
 
@@ -152,3 +152,33 @@ def test_singular_directions_of_awkward_matrices():
         rank = np.linalg.matrix_rank(matrix)
         assert len(values) == rank and np.allclose(values, np.linalg.svd(matrix)[1][:rank] ** 2)
         assert np.allclose(directions @ directions.T, np.eye(rank)) and np.allclose(matrix.T @ (matrix @ directions.T), directions.T * values)
+
+
+@pytest.mark.parametrize("spread", [None, 0.06])
+def test_small_beams_find_near_vectors(spread):
+    """In a random and in a clustered shard, with pairs of near vectors, beams far below its size find nearly all."""
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(1500, 64)) if spread is None else rng.normal(size=(20, 64))[rng.integers(0, 20, 1500)] + rng.normal(size=(1500, 64)) * spread * 8
+    vectors = np.vstack([base, base[:500] + rng.normal(size=(500, 64)) * 0.1])
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    found = vector_links.SmallWorld(vectors, 32).search(vectors, 32)[0]
+    pairs = np.arange(500)
+    assert (found == np.arange(2000)[:, None]).any(axis=1).mean() > 0.97
+    assert (found[pairs] == pairs[:, None] + 1500).any(axis=1).mean() > 0.95
+
+
+def test_links_across_several_shards_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "SHARD_NUMBERS", 64 * 90)
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=(240, 64))
+    vectors = np.vstack([base, base[:200] + rng.normal(size=(200, 64)) * rng.choice([0.1, 0.25, 0.4], (200, 1)), base[:60] + rng.normal(size=(60, 64)) * 0.1, base[:20]])
+    labels = np.arange(len(vectors)) % 20 // 10
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_links.link_groups(
+        spark.createDataFrame([(i, v.tolist(), int(k)) for i, (v, k) in enumerate(zip(vectors, labels, strict=True))], "vec_id long, embedding array<double>, label int")).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels)
+    component = np.arange(len(vectors))
+    for _ in range(len(vectors)):
+        component = np.where(linked, component, len(vectors)).min(axis=1)
+    assert found == {i: (int(linked[i].sum()) - 1, int(component[i])) for i in range(len(vectors))}
+    assert len(set(component.tolist())) < 400

@@ -5,7 +5,7 @@ hierarchical graph: every vector links to near ones, and ever fewer vectors also
 stand on upper levels, which lead a search quickly to the right region.  Every
 vector is looked up in every shard of its label.  A search keeps a beam of the best
 found; it is widened while all of it is near enough, and for a whole shard until an
-audit against all its vectors finds that enough links come back.
+audit of some vectors against all of it finds that enough links come back.
 
 Equal vectors are looked up once, and a task returns a tree per group it finds
 and a count per vector rather than all pairs, so large groups stay small.
@@ -24,9 +24,10 @@ from ..session import checkpoint_root
 from ..sources.landed import table_path
 from .components import components
 
-#: Vectors of a shard, and shards whose vectors are looked up in one task.
-SHARD = 2000
-SHARDS_A_TASK = 8
+#: Numbers that the vectors of a shard hold together, 5 MB, and shards whose vectors are looked up in one task.
+#: The larger the shards, the less often each vector is sent to another one.
+SHARD_NUMBERS = 20_000 * 64
+SHARDS_A_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,11 @@ class Search:
 
 
 class SmallWorld:
-    """A hierarchical navigable small-world graph over unit vectors; many searches advance together."""
+    """A hierarchical navigable small-world graph over unit vectors; many searches advance together.
+
+    A vector links to near ones that lie in different directions: one that is nearer to a link already
+    chosen than to the vector itself is reached through that link.  Every vector can be reached.
+    """
 
     DEGREE = 12
     EXPANDED = 4
@@ -52,32 +57,67 @@ class SmallWorld:
         heights[0] = heights.max(initial=0)
         self.levels = [np.full((count, self.DEGREE * (1 if level else 2)), -1) for level in range(heights[0] + 1)]
         done = 1
-        while done < count:  # each batch searches the graph of all before it
+        while done < count:  # each batch searches the graph of all before it, and itself
             batch = np.arange(done, min(count, max(done * 2, done + 1), done + 256))
             for level in range(heights[0], -1, -1):
                 own = batch[heights[batch] >= level]
                 if len(own):
-                    found, near = self.search(vectors[own], beam, level)
-                    self._link(level, own, found[:, : self.DEGREE], near[:, : self.DEGREE])
+                    others = np.where(own[:, None] != own, own, -1)
+                    self._link(level, own, np.hstack([self.search(vectors[own], beam, level)[0], others]))
             done = batch[-1] + 1
-
-    def _link(self, level: int, own: np.ndarray, found: np.ndarray, near: np.ndarray) -> None:
-        """Link new vectors to what they found, and those back.
-
-        A list that is full keeps its nearest half and a spread of the others, so that tight groups stay connected.
-        """
+        self._reach_all(beam)
+
+    def _choose(self, nodes: np.ndarray, found: np.ndarray, most: int) -> np.ndarray:
+        """Up to ``most`` links for each node from the ``found`` ids: the nearest one of every direction, then the next nearest."""
+        near = np.where(found >= 0, np.einsum("nmd,nd->nm", self.vectors[found], self.vectors[nodes]), -2)
+        order = np.argsort(-near, axis=1, kind="stable")[:, : 2 * most]
+        found, near = np.take_along_axis(found, order, 1), np.take_along_axis(near, order, 1)
+        vectors = self.vectors[found]
+        between = np.einsum("nid,njd->nij", vectors, vectors)
+        chosen = np.zeros(found.shape, bool)
+        for i in range(found.shape[1]):
+            chosen[:, i] = (near[:, i] > -2) & ~(chosen[:, :i] & (between[:, i, :i] > near[:, i, None])).any(axis=1)
+        order = np.argsort(~chosen, axis=1, kind="stable")[:, :most]
+        return np.take_along_axis(found, order, 1)
+
+    def _link(self, level: int, own: np.ndarray, found: np.ndarray) -> None:
+        """Link new vectors to the best of what they found, and those back."""
         links = self.levels[level]
-        links[own, : found.shape[1]] = found
-        source, target = np.repeat(own, found.shape[1])[found.ravel() >= 0], found[found >= 0]
-        similar = near[found >= 0]
-        order = np.lexsort((-similar, target))
-        for node, start, stop in _runs(target[order]):
-            ids = np.concatenate([links[node][links[node] >= 0], source[order[start:stop]]])
-            if len(ids) > links.shape[1]:
-                ids, half = ids[np.argsort(-(self.vectors[ids] @ self.vectors[node]), kind="stable")], links.shape[1] // 2
-                ids = np.concatenate([ids[:half], ids[half:][np.argsort(ids[half:] * 0x9E3779B1 % (1 << 32))[:half]]])
-            links[node] = -1
-            links[node, : len(ids)] = ids
+        most = links.shape[1]
+        chosen = self._choose(own, found, most // 2)
+        links[own, : chosen.shape[1]] = chosen
+        source, target = np.repeat(own, chosen.shape[1])[chosen.ravel() >= 0], chosen[chosen >= 0]
+        near = np.einsum("nd,nd->n", self.vectors[source], self.vectors[target])
+        order = np.lexsort((-near, target))
+        source, target = source[order], target[order]
+        nodes, first, place = np.unique(target, return_index=True, return_inverse=True)
+        turn = np.arange(len(target)) - first[place]
+        back = np.full((len(nodes), min(most, int(turn.max(initial=0)) + 1)), -1)
+        back[place[turn < most], turn[turn < most]] = source[turn < most]
+        for part in np.array_split(np.arange(len(nodes)), len(nodes) // 256 + 1):
+            if len(part):
+                all_links = np.sort(np.hstack([links[nodes[part]], back[part]]), axis=1)
+                all_links[:, 1:][all_links[:, 1:] == all_links[:, :-1]] = -1
+                kept = self._choose(nodes[part], all_links, most)
+                links[nodes[part]] = -1
+                links[nodes[part], : kept.shape[1]] = kept
+
+    def _reach_all(self, beam: int) -> None:
+        """Link vectors that no path leads to from the nearest one that a search finds, or from the one before with the same."""
+        reached, edge = np.zeros(len(self.vectors), bool), np.zeros(min(len(self.vectors), 1), int)
+        while len(edge):
+            reached[edge] = True
+            edge = np.unique(self.levels[0][edge])
+            edge = edge[(edge >= 0) & ~reached[edge]]
+        lost = np.flatnonzero(~reached)
+        if len(lost):
+            near = self.search(self.vectors[lost], beam)[0][:, 0]
+            order = np.argsort(near, kind="stable")
+            lost, near = lost[order], near[order]
+            source = np.where(np.append(True, near[1:] != near[:-1]), near, np.append(-1, lost[:-1]))
+            more = np.full((len(self.vectors), 1), -1)
+            more[source, 0] = lost
+            self.levels[0] = np.hstack([self.levels[0], more])
 
     def search(self, queries: np.ndarray, beam: int, level: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Ids and cosines of the best ``beam`` found per query on a level, best first, -1 where fewer were found."""
@@ -148,9 +188,17 @@ def near_pairs(graph: SmallWorld, queries: np.ndarray, search: Search) -> tuple[
             chosen, beam = np.concatenate(full), min(beam * 4, size)
         return np.concatenate(lefts or [np.zeros(0, int)]), np.concatenate(rights or [np.zeros(0, int)])
 
+    def links(cosines: np.ndarray) -> int:
+        """How many are near enough; a vector that finds itself proves nothing."""
+        return int(((cosines >= slack) & (cosines < 1 - 1e-6)).sum())
+
+    def found(sample: np.ndarray) -> int:
+        left, right = look_up(sample, beam)
+        return links(np.einsum("pd,pd->p", queries[left], graph.vectors[right]))
+
     sample = np.unique(np.linspace(0, len(queries) - 1, search.audited).astype(int))
-    there = int((queries[sample] @ graph.vectors.T >= slack).sum())
-    while beam < size and len(look_up(sample, beam)[0]) < search.recall * there:
+    there = links(queries[sample] @ graph.vectors.T)
+    while beam < size and found(sample) < search.recall * there:
         beam = min(beam * 2, size)
     return look_up(np.arange(len(queries)), beam)
 
@@ -206,7 +254,7 @@ def link_groups(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     valid = vectors.filter(F.col("label").isNotNull() & usable)
     valid = valid.select("vec_id", "embedding", "label", F.size("embedding").alias("width"), F.sha2(F.to_json("embedding").cast("binary"), 256).alias("digest"))
     distinct = valid.groupBy(*same).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    shards = distinct.groupBy("label", "width").agg(F.ceil(F.count("*") / SHARD).alias("shards"))
+    shards = distinct.groupBy("label", "width").agg(F.ceil(F.count("*") * F.col("width") / SHARD_NUMBERS).alias("shards"))
     once = valid.join(distinct.drop(*same), valid["vec_id"] == F.col("first")).join(shards, ["label", "width"])
     once = once.select("vec_id", "embedding", "label", "width", "copies", "shards", F.pmod(F.xxhash64("vec_id"), "shards").alias("shard")).checkpoint()
 
