@@ -64,15 +64,16 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
     """
     counted = texts.select(*keys, F.explode(_terms(F.col(text_column))).alias("term")).groupBy(*keys, "term")
     counted = counted.agg(F.log(F.count("*")).alias("log_weight"))
-    drawn = counted.withColumn("slot", F.pmod("term", F.lit(DRAWS))).join(F.broadcast(draws(texts.sparkSession)), "slot")
+    drawn = counted.select("*", F.pmod("term", F.lit(DRAWS)).alias("slot"), F.shiftrightunsigned("term", 32).alias("name")).join(F.broadcast(draws(texts.sparkSession)), "slot")
 
     def pick(k: int) -> Column:
         step, shift = F.get("steps", F.lit(k)), F.get("shifts", F.lit(k))
         level = F.floor(F.col("log_weight") / step + shift)
         rank = F.get("levels", F.lit(k)) - step * (level - shift + 1)
-        # The rank in the upper half and the picked term and level in the lower one: the minimum brings both.
-        order = F.greatest((rank + 64) * float(1 << 24), F.lit(0.0)).cast("long")
-        return F.min(F.shiftleft(order, 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64("term", level), 32)))
+        # The rank, which is between -64 and 63, in the upper half and the picked term and level in the lower one:
+        # the minimum brings both.  The odd factor keeps the levels of one term apart in the 16 bits that are used.
+        order = ((rank + 64) * float(1 << 24)).cast("long")
+        return F.min(F.shiftleft(order, 32).bitwiseOR(F.col("name").bitwiseXOR(level * 40503)))
 
     picked = drawn.groupBy(*keys).agg(*[pick(k).alias(f"s{k}") for k in range(SAMPLES)])
     return picked.select(*keys, F.array(*[F.col(f"s{k}").bitwiseAND(F.lit(0xFFFF)) for k in range(SAMPLES)]).alias("samples"))
