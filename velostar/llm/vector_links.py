@@ -185,7 +185,8 @@ def near_pairs(graph: SmallWorld, queries: np.ndarray, search: Search) -> tuple[
                 lefts.append(np.repeat(part, near.sum(axis=1)))
                 rights.append(ids[near])
                 full.append(part[whole])
-            chosen, beam = np.concatenate(full), min(beam * 4, size)
+            # A beam full of near vectors is widened once; larger groups are found sooner by looking at the whole shard.
+            chosen, beam = np.concatenate(full), beam * 4 if beam * 4 < min(size, search.beam * 8) else size
         return np.concatenate(lefts or [np.zeros(0, int)]), np.concatenate(rights or [np.zeros(0, int)])
 
     def links(cosines: np.ndarray) -> int:
