@@ -97,8 +97,7 @@ def test_weather_load_idempotent_and_stream(spark, sf001):
 
 
 def test_stream_dedup_laws(spark, sf001):
-    out = work_dir(spark, "dedup-test")
-    got = alerts.dedup_station_readings(spark, sf001, out, delay="3650 days")
+    got = alerts.dedup_station_readings(spark, sf001, loads.new_warehouse(spark, "dedup-test"), delay="3650 days")
     batch = Inputs(spark, sf001).station_dedup
     key = ["station_id", "last_updated_tz"]
     assert got.count() == got.select(*key).distinct().count()
