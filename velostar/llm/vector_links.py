@@ -35,7 +35,7 @@ class Search:
     """Links have a cosine of ``least``; beams start at ``beam`` and an audit of ``audited`` vectors must find ``recall``."""
 
     least: float = 0.93
-    beam: int = 32
+    beam: int = 96
     audited: int = 64
     recall: float = 0.98
 
