@@ -9,7 +9,7 @@ from velostar.operators import forecast
 from velostar.plans import loads, reports
 from velostar.plans.inputs import Inputs
 from velostar.sources import landed
-from velostar.streaming import alerts
+from velostar.streaming import alerts, runner
 from velostar.streaming import loads as stream_loads
 
 
@@ -113,3 +113,10 @@ def test_windows_count_rows_that_land_late(spark, sf001, older_half_last):
     for folder in older_half_last("poll_log", "attempt_id"):
         health = alerts.poll_health(spark, folder, wh)
     assert _rows(health) == _rows(alerts.stream_poll_health(spark, sf001))
+
+
+def test_micro_batches_are_not_cached(spark, sf001, tmp_path):
+    levels = []
+    writer = runner.foreach_batch(landed.read_stream(spark, sf001, "station_feed"), lambda batch, _: levels.append(batch.storageLevel))
+    runner.run_available(writer, str(tmp_path / "checkpoint"))
+    assert levels and not any(level.useMemory or level.useDisk for level in levels)
