@@ -103,3 +103,13 @@ def test_summary_and_prefix(spark):
     ], "station_id string, station_name string")
     got = [tuple(r) for r in analytics.top_name_prefix(dims, k=2).collect()]
     assert got == [(1, "Main", 2), (2, "\tMain", 1)]
+
+
+def test_one_parse_gives_readings_and_rejects(spark):
+    both = stations.readings_and_rejects(_feed(spark)).cache()
+    rejects = both.where("reason is not null")
+    assert {(r.seq, r.reason, r.body_text) for r in rejects.collect()} == {
+        (r.seq, r.reason, r.body_text) for r in stations.message_rejects(_feed(spark)).collect()}
+    found = both.where("reason is null").drop("reason", "body_text")
+    expected = stations.readings(_feed(spark), distinct_messages=False)
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
