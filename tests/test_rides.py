@@ -167,3 +167,9 @@ def test_ride_forecasts_of_little_history(spark):
     assert [(r.network_id, r.hour_start) for r in got] == [("a", START + dt.timedelta(hours=h)) for h in (2, 3, 4)]
     assert all(0 < r.expected_rides < 1 for r in got)
     assert ride_demand.ride_demand_forecast(spark.createDataFrame([], schemas.DOCK_EVENTS_SCHEMA), zones).count() == 0
+
+
+def test_trips_are_read_without_sorting_all_events(spark, events):
+    log = rides.TripLog(loads.new_warehouse(spark, "trips"))
+    log.load(spark.createDataFrame(events, schemas.DOCK_EVENTS_SCHEMA))
+    assert "SortAggregate" not in log.trips._jdf.queryExecution().executedPlan().toString()

@@ -23,8 +23,8 @@ class TripLog:
     """Dock events, and the rides and set-aside events they make up.
 
     An event that lands late can split or join rides that are stored.  So each load pairs all events
-    of the bikes it touches anew and appends the result; of the rows of one event the last load's
-    counts.  Nothing stored is changed, and loading an event again adds none.
+    of the bikes it touches anew and appends the result; of the rows of one bike the last load's
+    count.  Nothing stored is changed, and loading an event again adds none.
     """
 
     def __init__(self, wh: Warehouse):
@@ -39,15 +39,16 @@ class TripLog:
         return self.wh.read("dock_events")
 
     def load(self, events: DataFrame) -> None:
-        self.wh.append_new("dock_events", events.dropDuplicates(["event_id"]), ["event_id"])
-        touched = self.events.join(events.select("bike_id").distinct(), "bike_id", "left_semi")
+        # Shuffled first, so that no task sorts all events of a large file at once.
+        self.wh.append_new("dock_events", events.repartition("event_id").dropDuplicates(["event_id"]), ["event_id"])
+        touched = self.events.join(events.select("bike_id").distinct(), "bike_id", "left_semi").repartition("event_id")
         last = self.wh.read("paired_events").select(F.coalesce(F.max("load"), F.lit(0))).first()[0]
         self.wh.append("paired_events", trips.paired_events(touched).withColumn("load", F.lit(last + 1)))
 
     def _current(self) -> DataFrame:
         rows = self.wh.read("paired_events")
-        latest = rows.groupBy("event_id").agg(F.max_by(F.struct("role", *trips.TRIP_COLUMNS), "load").alias("row"))
-        return latest.select("event_id", "row.*")
+        last = rows.groupBy("bike_id").agg(F.max("load").alias("load"))
+        return rows.join(last, ["bike_id", "load"]).select("event_id", "role", *trips.TRIP_COLUMNS)
 
     @property
     def trips(self) -> DataFrame:
