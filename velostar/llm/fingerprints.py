@@ -19,7 +19,7 @@ from ..sources.landed import table_path
 
 SAMPLES = 64
 
-#: Rows of the table of draws.  It is the same size whatever the corpus, about 6 MB, and broadcast.
+#: Rows of the table of draws.  It is the same size whatever the corpus, about 8 MB, and broadcast.
 DRAWS = 4096
 
 #: Documents are laid out in cells of this many consecutive ids.
@@ -39,15 +39,25 @@ def _gamma(slot: Column, sample: Column, name: str) -> Column:
     return -F.log(_uniform(slot, sample, F.lit(name), F.lit(1)) * _uniform(slot, sample, F.lit(name), F.lit(2)))
 
 
+def _order(step: Column, draw: Column, shift: Column, level: Column) -> Column:
+    """The rank of a term at its level, between -64 and 63, in the upper half of a number."""
+    rank = draw - step * (level - shift + 1)
+    return F.shiftleft(((rank + 64) * float(1 << 24)).cast("long"), 32)
+
+
 def draws(spark: SparkSession) -> DataFrame:
-    """``(slot, steps, levels, shifts)``: for each slot an array of ``SAMPLES`` draws of each kind."""
+    """``(slot, steps, levels, shifts, singles)``: for each slot an array of ``SAMPLES`` draws of each kind.
+
+    ``singles`` are the ranks of terms that occur once.  Their level is 0, so they depend on the draws alone.
+    """
     slot, samples = F.col("id"), F.sequence(F.lit(0), F.lit(SAMPLES - 1))
+    single = F.transform(samples, lambda k: _order(F.get("steps", k), F.get("levels", k), F.get("shifts", k), F.lit(0).cast("long")))
     return spark.range(DRAWS).select(
         slot.alias("slot"),
         F.transform(samples, lambda k: _gamma(slot, k, "step")).alias("steps"),
         F.transform(samples, lambda k: F.log(_gamma(slot, k, "level"))).alias("levels"),
         F.transform(samples, lambda k: _uniform(slot, k, F.lit("shift"))).alias("shifts"),
-    )
+    ).withColumn("singles", single)
 
 
 def _terms(text: Column) -> Column:
@@ -69,11 +79,11 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
     def pick(k: int) -> Column:
         step, shift = F.get("steps", F.lit(k)), F.get("shifts", F.lit(k))
         level = F.floor(F.col("log_weight") / step + shift)
-        rank = F.get("levels", F.lit(k)) - step * (level - shift + 1)
-        # The rank, which is between -64 and 63, in the upper half and the picked term and level in the lower one:
-        # the minimum brings both.  The odd factor keeps the levels of one term apart in the 16 bits that are used.
-        order = ((rank + 64) * float(1 << 24)).cast("long")
-        return F.min(F.shiftleft(order, 32).bitwiseOR(F.col("name").bitwiseXOR(level * 40503)))
+        # The rank in the upper half and the picked term and level in the lower one: the minimum brings both.
+        # The odd factor keeps the levels of one term apart in the 16 bits that are used.
+        several = _order(step, F.get("levels", F.lit(k)), shift, level).bitwiseOR(F.col("name").bitwiseXOR(level * 40503))
+        single = F.get("singles", F.lit(k)).bitwiseOR(F.col("name"))
+        return F.min(F.when(F.col("log_weight") == 0, single).otherwise(several))
 
     picked = drawn.groupBy(*keys).agg(*[pick(k).alias(f"s{k}") for k in range(SAMPLES)])
     return picked.select(*keys, F.array(*[F.col(f"s{k}").bitwiseAND(F.lit(0xFFFF)) for k in range(SAMPLES)]).alias("samples"))
