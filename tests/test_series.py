@@ -109,6 +109,18 @@ def test_turnover_and_sessions_brute_force(spark):
     assert sessions == expect
 
 
+def test_outage_sessions_build_their_facts_once(spark, tmp_path):
+    """Made-up counts, one below zero: it ends a run, but the outage lasts until there are bikes."""
+    t = [dt.datetime(2026, 3, d, 12) for d in range(2, 10)]
+    free = [4, 0, None, 0, -1, 3, 7, 0]
+    rows = [("s", f"n{i}", t[i], f, 1, None, None, 5, True, True) for i, f in enumerate(free)]
+    spark.createDataFrame(rows, _facts(spark, 1).schema).write.parquet(f"{tmp_path}/facts")
+    sessions = usage.station_outage_sessions(spark.read.parquet(f"{tmp_path}/facts"))
+    assert "Relation" not in sessions._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted((r.started_at, r.network_id, r.ended_at, r.readings, r.minutes) for r in sessions.collect())
+    assert got == [(t[1], "n1", t[5], 2, 4 * 1440.0), (t[7], "n7", None, 1, None)]
+
+
 def test_empty_full_minutes_split_at_midnight(spark):
     facts = spark.createDataFrame(
         [("s", "n", dt.datetime(2026, 3, 2, 23, 30), 0, 2, None, None, 5, True, True),

station_outage_sessions: facts are built once and only readings around outages go on

Symptom: The job parsed and deduplicated the station feed twice, and shuffled far more data than it read.
Evidence: Each of three series helpers uses its rows twice. A 0.1 GB feed gave 796 MB of shuffle written, 1486 MB read and 36 exchanges.
Fix: Store the four needed columns of the facts before the first helper, then keep only the readings without bikes and those right after them.
Effect: at 1 GB of input CPU 1996 -> 1204 s, shuffle 7.74 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.05 GB, longest task 56 -> 63 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8417 -> 3911 s, shuffle 33.20 -> 15.89 GB, spill 0.00 -> 0.00 GB, read 11.39 -> 5.70 GB, longest task 82 -> 68 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 2142 -> 1205 s, shuffle 7.74 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.05 GB, longest task 63 -> 62 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -73,9 +73,15 @@ def station_empty_full_time(facts: DataFrame, max_hold_minutes: float = 60.0) ->
 
 
 def station_outage_sessions(facts: DataFrame) -> DataFrame:
-    """Runs of consecutive readings with no bikes: start, end, readings and minutes."""
-    rows = facts.where(F.col("free_bikes").isNotNull())
-    rows = previous_row(rows, FACT_KEY, FACT_ORDER, ["free_bikes"])
+    """Runs of consecutive readings with no bikes: start, end, readings and minutes.
+
+    The series helpers use their rows twice each, so these are stored before, with
+    only the columns needed: otherwise the facts would be built anew for every use.
+    """
+    rows = facts.where(F.col("free_bikes").isNotNull()).select("station_id", "network_id", "timestamp_id", "free_bikes")
+    rows = previous_row(rows.checkpoint(), FACT_KEY, FACT_ORDER, ["free_bikes"])
+    # A run and its end show in the readings without bikes and those right after them.
+    rows = rows.where((F.col("free_bikes") <= 0) | (F.col("prev.free_bikes") <= 0)).checkpoint()
     empty = F.col("free_bikes") == 0
     starts = empty & (F.col("prev").isNull() | (F.col("prev.free_bikes") != 0))
     rows = rows.withColumn("_start", F.when(starts, F.col("timestamp_id")))
