@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import feed, snapshot, station
 from velostar import schemas
 from velostar.plans import loads
 from velostar.sources import landed
@@ -62,3 +63,19 @@ def test_a_stopped_load_shows_nothing_and_a_repeated_one_adds_nothing(spark, fee
     history.load(*feeds)
     assert len(history.versions()) == 3 and sorted(history.history().collect()) == sorted(once)
     assert history.read("fact_stations_status", "2026-03-02").count() == count
+
+
+def test_stations_and_staging_share_one_scan(spark, feeds, tmp_path):
+    network = feeds[0].selectExpr("explode(from_json(get_json_object(body, '$.networks'), 'array<struct<id string, location struct<country string>>>')) n").where("n.location.country = 'US'").first().n.id
+    # Made-up messages: a reading that comes twice, one repeated later with another count, one without an id and one without a time.
+    odd = [station("a"), station("b", last_updated=None), station(None)]
+    messages = feed(spark, [(1, "2026-03-02T10:00", snapshot(network, odd)), (1, "2026-03-02T10:00", snapshot(network, odd)),
+                            (2, "2026-03-03T10:00", snapshot(network, [station("a", free=0), station("b", last_updated=1772500000)]))])
+    history = StarVersions(spark, str(tmp_path))
+    history.load(feeds[0], messages, feeds[2].limit(0))
+    result = history.history()
+    rows = {(r.version, r.table_name): (r.rows, r.added, r.removed) for r in result.collect()}
+    assert [rows["2026-03-02", t] for t in ("dim_time", "fact_stations_status", "dim_bike_stations", "staging_station_status")] == [(1, 1, 0), (1, 1, 0), (2, 2, 0), (1, 1, 0)]
+    assert [rows["2026-03-03", t] for t in ("dim_time", "fact_stations_status", "dim_bike_stations", "staging_station_status")] == [(2, 1, 0), (2, 1, 0), (2, 1, 1), (2, 1, 0)]
+    final = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "station_id" in line for line in final.splitlines()) == 1

@@ -28,6 +28,7 @@ from .session import checkpoint_root
 from .warehouse import Warehouse
 
 READING_KEY = ["station_id", "last_updated_tz"]
+STAGING_COLUMNS = schemas.columns(schemas.STAGING_STATION_STATUS)
 
 
 class StarVersions:
@@ -155,20 +156,21 @@ class _Content:
     def latest(self) -> DataFrame:
         return self._read("latest")
 
-    def _per_station(self, rows: DataFrame, columns: list[str]) -> DataFrame:
-        known = rows.join(self.networks.select("version", "network_id"), ["version", "network_id"], "left_semi")
-        return latest_per_key(known, ["version", "station_id"], ["last_updated_tz", *stations.ARRIVAL], ["version", *columns])
+    @cached_property
+    def _current(self) -> DataFrame:
+        """Per version and station its latest reading in the networks of that version; one without a time only if it has no other."""
+        known = self.latest.join(self.networks.select("version", "network_id"), ["version", "network_id"], "left_semi")
+        columns = dict.fromkeys(["version", "last_updated_tz", *star.DIM_STATION_COLUMNS, *[c for c in STAGING_COLUMNS if c != "timestamp_id"]])
+        return latest_per_key(known, ["version", "station_id"], ["last_updated_tz", *stations.ARRIVAL], [*columns])
 
     @cached_property
     def stations(self) -> DataFrame:
-        return self._per_station(self.latest, star.DIM_STATION_COLUMNS)
+        return self._current.select("version", *star.DIM_STATION_COLUMNS)
 
     @cached_property
     def staging(self) -> DataFrame:
-        columns = schemas.columns(schemas.STAGING_STATION_STATUS)
-        timed = self.latest.where("last_updated_tz is not null")
-        latest = self._per_station(timed, [c if c != "timestamp_id" else "last_updated_tz" for c in columns])
-        return latest.withColumnRenamed("last_updated_tz", "timestamp_id")
+        timed = self._current.where("last_updated_tz is not null").withColumn("timestamp_id", F.col("last_updated_tz"))
+        return timed.select("version", *STAGING_COLUMNS)
 
 
 def _unseen(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
